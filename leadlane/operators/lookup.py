@@ -1,0 +1,20 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows; larger
+# ones take a shuffle join, which Spark sizes with its adaptive planner.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension for broadcast if it has at most max_rows rows.
+
+    Counting stops after max_rows + 1 rows, so the check costs little even
+    when the table is large.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
