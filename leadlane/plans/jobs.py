@@ -190,4 +190,212 @@ def candidate_factory_distances(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+
+
+# Features and models -------------------------------------------------------------
+
+
+def _train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ws(spark, data_dir).split.where(F.col("split") == "train")
+
+
+def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent training value of each categorical feature."""
+    from leadlane.operators.features import categorical_fill
+
+    return categorical_fill(_train(spark, data_dir))
+
+
+def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact training median of each numeric feature."""
+    from leadlane.operators.features import numeric_fill
+
+    return numeric_fill(_train(spark, data_dir))
+
+
+def impute_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched training median of each numeric feature."""
+    from leadlane.operators.features import numeric_fill
+
+    return numeric_fill(_train(spark, data_dir), approximate=True)
+
+
+def _train_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from leadlane.operators.features import impute
+
+    st = _ws(spark, data_dir).feature_stats
+    return impute(_train(spark, data_dir), st.cat_fill, st.num_fill)
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator vocabulary of each categorical feature."""
+    from leadlane.operators.features import vocabulary
+
+    return vocabulary(_train_imputed(spark, data_dir))
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training mean and population std of each numeric feature."""
+    from leadlane.operators.features import scaling
+
+    return scaling(_train_imputed(spark, data_dir))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vector of every prepared line as an array of doubles."""
+    from leadlane.operators.features import features_as_array
+
+    f = _ws(spark, data_dir).featurized
+    return features_as_array(f).select("row_id", "ingested_at", "split", "features")
+
+
+def _test_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    test = ws.featurized.where(F.col("split") == "test")
+    return ws.suite.models[name].transform(test).select("row_id", "ingested_at", "lead_time_days", "prediction")
+
+
+def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row predictions of the minimum-norm least-squares model."""
+    return _test_predictions(spark, data_dir, "linear_regression")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row predictions of the random forest."""
+    return _test_predictions(spark, data_dir, "random_forest")
+
+
+def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row predictions of the boosted trees."""
+    return _test_predictions(spark, data_dir, "gradient_boosting")
+
+
+def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard of the three models with the champion flagged."""
+    ws = _ws(spark, data_dir)
+    ws.champion_model
+    return ws.suite.leaderboard
+
+
+def lead_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion prediction of every prepared line."""
+    ws = _ws(spark, data_dir)
+    name = ws.suite.champion
+    scored = ws.suite.models[name].transform(ws.featurized)
+    return scored.select(
+        "row_id", "ingested_at", "split", "lead_time_days", F.lit(name).alias("model"), "prediction"
+    )
+
+
+# Scenarios and recommendations ----------------------------------------------------
+
+
+def expand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared line paired with each factory it could move to."""
+    from leadlane.operators.scenarios import expand_scenarios as expand
+
+    ws = _ws(spark, data_dir)
+    return expand(ws.prepared, ws.factory_names).select(
+        "row_id", "ingested_at", "product_name", "current_factory", "candidate_factory"
+    )
+
+
+def mean_predicted_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and factory, the champion's mean prediction there."""
+    from leadlane.operators.scenarios import mean_predicted_lead_time as mean_pred
+
+    ws = _ws(spark, data_dir)
+    return mean_pred(ws.scenario_totals, routes.route_baseline(ws.prepared))
+
+
+def recommend_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top alternative factories of every product."""
+    return _ws(spark, data_dir).recommendations(("product_name",))
+
+
+def recommend_reassignments_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top alternative factories of every product and region."""
+    return _ws(spark, data_dir).recommendations(("product_name", "region"))
+
+
+def recommend_reassignments_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top alternative factories of every product and ship mode."""
+    return _ws(spark, data_dir).recommendations(("product_name", "ship_mode"))
+
+
+def recommend_reassignments_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top alternative factories of every product, region and ship mode."""
+    return _ws(spark, data_dir).recommendations(("product_name", "region", "ship_mode"))
+
+
+def recommend_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for the example product shipped by the example ship mode."""
+    from leadlane.operators.scenarios import recommend_for_selection as for_selection
+
+    ws = _ws(spark, data_dir)
+    d = ws.defaults
+    return for_selection(
+        ws.prepared, ws.scenario_totals, EXAMPLE_PRODUCT, None, EXAMPLE_SHIP_MODE, d.speed_weight, d.top_n
+    )
+
+
+# Report tables ----------------------------------------------------------------------
+
+
+def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of each product's best move."""
+    from leadlane.operators import reports
+
+    ws = _ws(spark, data_dir)
+    return reports.kpi_overview(ws.recommendations(), len(ws.factory_names))
+
+
+def lead_time_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted lead times in long form for charting."""
+    from leadlane.operators import reports
+
+    return reports.lead_time_by_scenario(_ws(spark, data_dir).recommendations())
+
+
+def assignment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current against recommended assignment of each product."""
+    from leadlane.operators import reports
+
+    return reports.assignment_comparison(_ws(spark, data_dir).recommendations())
+
+
+def risk_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk panel of each product's best move."""
+    from leadlane.operators import reports
+
+    ws = _ws(spark, data_dir)
+    return reports.risk_assessment(ws.recommendations(), ws.defaults.high_risk_threshold)
+
+
+def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked report with rounded scores."""
+    from leadlane.operators import reports
+
+    return reports.recommendation_report(_ws(spark, data_dir).recommendations())
+
+
+def scenario_lead_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simulator table, rounded to 2 decimals."""
+    from leadlane.operators import reports
+
+    return reports.scenario_lead_time_table(_ws(spark, data_dir).recommendations())
+
+
+def recommendations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report as one UTF-8 CSV and return it read back as text."""
+    from leadlane.operators import reports
+    from leadlane.sources.export_csv import read_csv_text, write_csv
+
+    ws = _ws(spark, data_dir)
+    report = reports.recommendation_report(ws.recommendations())
+    path = ws.path("report_csv")
+    write_csv(reports.report_as_text(report), path)
+    return read_csv_text(spark, path)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

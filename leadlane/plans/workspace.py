@@ -102,3 +102,95 @@ class Workspace:
         from leadlane.operators.split import time_split
 
         return self.write(time_split(self.prepared, self.defaults.train_ratio), "split_orders")
+
+    @cached_property
+    def feature_stats(self):
+        from leadlane.operators.features import learn_stats
+
+        return learn_stats(self.split.where("split = 'train'"))
+
+    @cached_property
+    def feature_model(self):
+        from leadlane.operators.features import feature_pipeline
+
+        model = feature_pipeline(self.feature_stats, self.split)
+        model.write().overwrite().save(self.path("feature_model"))
+        return model
+
+    @cached_property
+    def featurized(self) -> DataFrame:
+        """Every prepared line with its split label and feature vector."""
+        return self.write(self.feature_model.transform(self.split), "featurized_orders")
+
+    @cached_property
+    def suite(self):
+        """Fit the three models on the training rows and score them on the test rows."""
+        from leadlane.config import MODEL_ORDER
+        from leadlane.operators.models import SuiteResult, fit_model, pick_champion, regression_metrics
+        from pyspark import StorageLevel
+
+        train = self.featurized.where("split = 'train'")
+        cores = self.spark.sparkContext.defaultParallelism
+        if train.rdd.getNumPartitions() < cores:
+            train = train.repartition(cores)
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        test = self.featurized.where("split = 'test'")
+        models, rows = {}, []
+        try:
+            for name in MODEL_ORDER:
+                model = fit_model(name, train, self.defaults)
+                model.write().overwrite().save(self.path(f"models/{name}"))
+                models[name] = model
+                rows.append(regression_metrics(model.transform(test), name).first().asDict())
+        finally:
+            train.unpersist()
+        champion = pick_champion(rows)
+        board = self.spark.createDataFrame(
+            [{**r, "is_champion": r["model"] == champion} for r in rows],
+            "model string, test_rows bigint, rmse double, mae double, r2 double, is_champion boolean",
+        )
+        board = self.write(board, "leaderboard")
+        return SuiteResult(models=models, leaderboard=board, champion=champion)
+
+    @cached_property
+    def champion_model(self):
+        """Feature pipeline and champion model as one PipelineModel, saved for scoring."""
+        from pyspark.ml import PipelineModel
+
+        model = PipelineModel(stages=[self.feature_model, self.suite.models[self.suite.champion]])
+        model.write().overwrite().save(self.path("champion_model"))
+        return model
+
+    @cached_property
+    def factory_names(self) -> list[str]:
+        from leadlane.operators.scenarios import factory_names
+
+        return factory_names(self.table("factories"))
+
+    @cached_property
+    def scenario_totals(self) -> DataFrame:
+        """Champion prediction totals per route and candidate factory."""
+        from leadlane.operators.scenarios import scenario_totals
+
+        return self.write(
+            scenario_totals(self.prepared, self.factory_names, self.champion_model), "scenario_totals"
+        )
+
+    def recommendations(self, grain: tuple[str, ...] = ("product_name",)) -> DataFrame:
+        """Recommendations at one grain, written once per run."""
+        from leadlane.operators.scenarios import recommend
+
+        cache = self.__dict__.setdefault("_recommendations", {})
+        if grain not in cache:
+            d = self.defaults
+            recs = recommend(
+                self.prepared,
+                self.scenario_totals,
+                list(grain),
+                d.speed_weight,
+                d.top_n,
+                d.risk_penalty,
+                d.confidence_scale_days,
+            )
+            cache[grain] = self.write(recs, "recommendations/" + "__".join(grain))
+        return cache[grain]
