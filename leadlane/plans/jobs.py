@@ -398,4 +398,56 @@ def recommendations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_text(spark, path)
 
 
+
+
+# Route clusters -----------------------------------------------------------------------
+
+
+def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes with their k-means cluster, numbered by ascending mean lead time."""
+    return _ws(spark, data_dir).route_clusters
+
+
+def cluster_focus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's first twenty routes in cluster order."""
+    from leadlane.operators.clusters import cluster_focus as focus
+
+    return focus(_ws(spark, data_dir).route_clusters)
+
+
+def route_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean features of each route cluster."""
+    from leadlane.operators.clusters import route_cluster_profiles as profiles
+
+    return profiles(_ws(spark, data_dir).route_clusters)
+
+
+# Uploaded files -------------------------------------------------------------------------
+
+
+def upload_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted upload lines as order-line records; also writes the quarantine."""
+    ws = _ws(spark, data_dir)
+    ws.upload_quarantine
+    return ws.upload_parsed
+
+
+def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines that cannot be read, with the reason."""
+    return _ws(spark, data_dir).upload_quarantine
+
+
+def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: lines by status and ids known or new."""
+    from leadlane.operators.uploads import upload_file_summary as summary
+
+    ws = _ws(spark, data_dir)
+    return summary(ws.table("order_uploads"), ws.table("order_lines"))
+
+
+def upload_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines with accepted upload lines merged in; latest version wins."""
+    return _ws(spark, data_dir).merged_lines
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

@@ -194,3 +194,32 @@ class Workspace:
             )
             cache[grain] = self.write(recs, "recommendations/" + "__".join(grain))
         return cache[grain]
+
+    @cached_property
+    def route_clusters(self) -> DataFrame:
+        from leadlane.operators.clusters import route_clusters
+        from leadlane.operators.routes import route_summary
+
+        d = self.defaults
+        return self.write(
+            route_clusters(route_summary(self.prepared), d.n_clusters, d.cluster_starts, d.seed),
+            "route_clusters",
+        )
+
+    @cached_property
+    def upload_parsed(self) -> DataFrame:
+        from leadlane.operators.uploads import upload_lines_parse
+
+        return self.write(upload_lines_parse(self.table("order_uploads")), "upload_lines")
+
+    @cached_property
+    def upload_quarantine(self) -> DataFrame:
+        from leadlane.operators.uploads import upload_quarantine
+
+        return self.write(upload_quarantine(self.table("order_uploads")), "upload_quarantine")
+
+    @cached_property
+    def merged_lines(self) -> DataFrame:
+        from leadlane.operators.uploads import upload_merge_orders
+
+        return self.write(upload_merge_orders(self.current_lines, self.upload_parsed), "merged_order_lines")
