@@ -450,4 +450,40 @@ def upload_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ws(spark, data_dir).merged_lines
 
 
+# Streams -----------------------------------------------------------------------------------
+
+
+def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines kept up to date by a stream over the landing log."""
+    from leadlane.streaming.order_ingest import landing_stream, run_order_ingest
+
+    ws = _ws(spark, data_dir)
+    stream = landing_stream(spark, data_dir, "order_lines.parquet")
+    return run_order_ingest(
+        spark, stream, ws.path("stream/current_order_lines"), ws.path("stream/order_ingest_checkpoint")
+    )
+
+
+def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted upload lines parsed by a stream; the quarantine is written alongside."""
+    from leadlane.streaming.upload_ingest import run_upload_ingest, upload_stream
+
+    ws = _ws(spark, data_dir)
+    stream = upload_stream(spark, data_dir, "order_uploads.parquet")
+    parsed, _ = run_upload_ingest(spark, stream, ws.path("stream/uploads"), ws.path("stream/upload_checkpoint"))
+    return parsed
+
+
+def streaming_route_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-route lead-time statistics maintained by a stream over the landing log."""
+    from leadlane.streaming.order_ingest import landing_stream
+    from leadlane.streaming.route_lead_time import run_route_lead_time
+
+    ws = _ws(spark, data_dir)
+    stream = landing_stream(spark, data_dir, "order_lines.parquet")
+    return run_route_lead_time(
+        spark, stream, ws.table("assignments"), ws.path("stream/routes"), ws.path("stream/route_checkpoint")
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

@@ -355,3 +355,16 @@ loose AS (
 SELECT product_name, lines, CASE WHEN count(assigned) = 1 THEN max(assigned) END AS nearest_assigned
 FROM loose GROUP BY product_name, lines"""
 )
+
+STREAMING_ORDER_INGEST_SQL = CURRENT_ORDER_LINES_SQL
+
+STREAMING_ROUTE_LEAD_TIME_SQL = (
+    "WITH "
+    + PARSED_CTE
+    + """
+SELECT product_name, region, ship_mode, factory, CAST(count(*) AS BIGINT) AS lines,
+  avg(lead_time_days) AS mean_lead_time_days, max(lead_time_days) AS max_lead_time_days
+FROM derived
+WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND lead_time_days >= 0
+GROUP BY product_name, region, ship_mode, factory"""
+)

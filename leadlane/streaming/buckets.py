@@ -1,0 +1,78 @@
+"""Bucketed Parquet tables that micro-batches upsert into."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster's file system."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created earlier in the same batch."""
+    p, fs = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def read_buckets(spark: SparkSession, table: str, buckets: list[int], schema: str | None = None) -> DataFrame | None:
+    """Rows of the given buckets of a bucketed table, or None if the table is new."""
+    if not path_exists(spark, table):
+        return None
+    df = spark.read.parquet(table)
+    return df.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+
+
+def upsert_buckets(
+    batch: DataFrame,
+    table: str,
+    staging: str,
+    bucket_of: Callable[[DataFrame], Column],
+    merge: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge a batch into the buckets it touches and rewrite just those buckets.
+
+    merge receives the old rows of the touched buckets together with the
+    batch and must return the new content of those buckets; it must be
+    idempotent. The merged rows are staged first because a job cannot
+    overwrite the folder it reads.
+    """
+    spark = batch.sparkSession
+    keyed = batch.withColumn(BUCKET, bucket_of(batch))
+    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    old = read_buckets(spark, table, touched)
+    fresh = keyed.drop(BUCKET)
+    rows = fresh if old is None else old.select(*fresh.columns).unionByName(fresh)
+    merged = merge(rows)
+    merged = merged.withColumn(BUCKET, bucket_of(merged))
+    remove_own_folder(spark, staging)
+    merged.write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table)
+    )
+    remove_own_folder(spark, staging)
+
+
+def read_table_without_bucket(spark: SparkSession, table: str) -> DataFrame:
+    """A bucketed table as its plain columns."""
+    return spark.read.parquet(table).drop(BUCKET)
