@@ -98,6 +98,11 @@ def scaling(train_imputed: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(NUMERIC_FEATURES)}, {pairs}) AS (feature, mean, scale)")
 
 
+# Indexer labels must be non-empty, while an empty text is a category of its
+# own; every category is therefore indexed with this prefix.
+LABEL_PREFIX = "="
+
+
 def _sql_str(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -147,7 +152,7 @@ def feature_pipeline(stats: FeatureStats, schema_source: DataFrame, output_col:
         expr = f"CAST(`{c}` AS STRING)"
         if fill is not None:
             expr = f"coalesce({expr}, {_sql_str(fill)})"
-        select.append(f"{expr} AS `_f_{c}`")
+        select.append(f"concat('{LABEL_PREFIX}', {expr}) AS `_f_{c}`")
     for c in NUMERIC_FEATURES:
         fill = stats.num_fill.get(c)
         expr = f"CAST(`{c}` AS DOUBLE)"
@@ -161,7 +166,7 @@ def feature_pipeline(stats: FeatureStats, schema_source: DataFrame, output_col:
     sql = SQLTransformer(statement="SELECT " + ", ".join(select) + " FROM __THIS__")
     indexers = [
         StringIndexerModel.from_labels(
-            stats.vocab[c] or ["<none>"], inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep"
+            [LABEL_PREFIX + v for v in stats.vocab[c]] or [LABEL_PREFIX], inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep"
         )
         for c in CATEGORICAL_FEATURES
     ]

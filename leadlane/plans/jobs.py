@@ -486,4 +486,14 @@ def streaming_route_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The scheduled refresh -------------------------------------------------------------------
+
+
+def nightly_reassignment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest uploads, prepare, retrain, score, cluster and publish the report."""
+    from leadlane.plans.refresh import default_run_dir, nightly_refresh
+
+    return nightly_refresh(spark, data_dir, default_run_dir(spark, data_dir, ""))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

@@ -46,8 +46,10 @@ class Workspace:
         data_dir: str,
         out_dir: str | None = None,
         defaults: Defaults | None = None,
+        resume: bool = False,
     ) -> None:
         self.spark = spark
+        self.resume = resume
         self.data_dir = data_dir
         self.defaults = defaults or Defaults()
         if out_dir is None:
@@ -66,9 +68,29 @@ class Workspace:
         return read_table(self.spark, self.data_dir, name)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a stage output and return it read back."""
+        """Write a stage output and return it read back.
+
+        A resumed workspace reads a stage that an earlier attempt finished
+        (its _SUCCESS marker is present) instead of computing it again.
+        """
+        if self.resume and self._finished(name):
+            return self.spark.read.parquet(self.path(name))
         return write_table(df, self.path(name))
 
+    def _finished(self, name: str) -> bool:
+        from leadlane.streaming.buckets import path_exists
+
+        return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
+
+    def save_model(self, model, name: str):
+        """Save a fitted model, or load the one an earlier attempt saved when resuming."""
+        from pyspark.ml import PipelineModel
+
+        if self.resume and self._finished(os.path.join(name, "metadata")):
+            return PipelineModel.load(self.path(name))
+        model.write().overwrite().save(self.path(name))
+        return model
+
     # Stages -------------------------------------------------------------
 
     @cached_property
@@ -113,9 +135,11 @@ class Workspace:
     def feature_model(self):
         from leadlane.operators.features import feature_pipeline
 
-        model = feature_pipeline(self.feature_stats, self.split)
-        model.write().overwrite().save(self.path("feature_model"))
-        return model
+        from pyspark.ml import PipelineModel
+
+        if self.resume and self._finished("feature_model/metadata"):
+            return PipelineModel.load(self.path("feature_model"))
+        return self.save_model(feature_pipeline(self.feature_stats, self.split), "feature_model")
 
     @cached_property
     def featurized(self) -> DataFrame:
@@ -138,8 +162,12 @@ class Workspace:
         models, rows = {}, []
         try:
             for name in MODEL_ORDER:
-                model = fit_model(name, train, self.defaults)
-                model.write().overwrite().save(self.path(f"models/{name}"))
+                from pyspark.ml import PipelineModel
+
+                if self.resume and self._finished(f"models/{name}/metadata"):
+                    model = PipelineModel.load(self.path(f"models/{name}"))
+                else:
+                    model = self.save_model(fit_model(name, train, self.defaults), f"models/{name}")
                 models[name] = model
                 rows.append(regression_metrics(model.transform(test), name).first().asDict())
         finally:
@@ -158,8 +186,7 @@ class Workspace:
         from pyspark.ml import PipelineModel
 
         model = PipelineModel(stages=[self.feature_model, self.suite.models[self.suite.champion]])
-        model.write().overwrite().save(self.path("champion_model"))
-        return model
+        return self.save_model(model, "champion_model")
 
     @cached_property
     def factory_names(self) -> list[str]:
