@@ -7,6 +7,8 @@ distributed; the best of several seeded starts is kept by training cost.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -60,15 +62,15 @@ def route_clusters(
         return summary.withColumn("route_cluster", F.lit(0).cast("int"))
     data = _standardised(summary).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best, best_cost = None, None
-        for i in range(int(starts)):
-            km = KMeans(
-                k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features", predictionCol="_label", tol=1e-6
-            )
+        def fit(i: int):
+            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features", predictionCol="_label")
             model = km.fit(data)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
+            return model.summary.trainingCost, i, model
+
+        # Starts are independent jobs over a small table; run them side by side.
+        with ThreadPoolExecutor(max_workers=min(int(starts), 8)) as pool:
+            fitted = list(pool.map(fit, range(int(starts))))
+        best = min(fitted, key=lambda t: (t[0], t[1]))[2]
         labelled = best.transform(data).drop("_features")
         order = labelled.groupBy("_label").agg(F.avg("lead_time_days_mean").alias("_m"))
         renumber = order.withColumn(

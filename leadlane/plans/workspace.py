@@ -149,9 +149,13 @@ class Workspace:
     @cached_property
     def suite(self):
         """Fit the three models on the training rows and score them on the test rows."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        from pyspark import StorageLevel
+        from pyspark.ml import PipelineModel
+
         from leadlane.config import MODEL_ORDER
         from leadlane.operators.models import SuiteResult, fit_model, pick_champion, regression_metrics
-        from pyspark import StorageLevel
 
         train = self.featurized.where("split = 'train'")
         cores = self.spark.sparkContext.defaultParallelism
@@ -159,19 +163,24 @@ class Workspace:
             train = train.repartition(cores)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         test = self.featurized.where("split = 'test'")
-        models, rows = {}, []
+
+        def fit_and_score(name: str):
+            if self.resume and self._finished(f"models/{name}/metadata"):
+                model = PipelineModel.load(self.path(f"models/{name}"))
+            else:
+                model = self.save_model(fit_model(name, train, self.defaults), f"models/{name}")
+            return name, model, regression_metrics(model.transform(test), name).first().asDict()
+
+        # The three fits are independent Spark jobs; running them side by side
+        # lets the boosting rounds, which are short sequential jobs, overlap
+        # with the forest's heavier passes.
         try:
-            for name in MODEL_ORDER:
-                from pyspark.ml import PipelineModel
-
-                if self.resume and self._finished(f"models/{name}/metadata"):
-                    model = PipelineModel.load(self.path(f"models/{name}"))
-                else:
-                    model = self.save_model(fit_model(name, train, self.defaults), f"models/{name}")
-                models[name] = model
-                rows.append(regression_metrics(model.transform(test), name).first().asDict())
+            with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
+                results = list(pool.map(fit_and_score, MODEL_ORDER))
         finally:
             train.unpersist()
+        models = {name: model for name, model, _ in results}
+        rows = [row for _, _, row in results]
         champion = pick_champion(rows)
         board = self.spark.createDataFrame(
             [{**r, "is_champion": r["model"] == champion} for r in rows],
