@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadlane.config import CLIPPED, MEASURES, ORDER_LINE_COLUMNS, UNKNOWN_FACTORY
 from leadlane.functions.parsing import parse_day_first_date, parse_plain_decimal
 from leadlane.operators.lookup import checked_broadcast
+from leadlane.operators.quantiles import exact_quantiles
 
 PREPARED_COLUMNS = ORDER_LINE_COLUMNS + (
     "lead_time_days",
@@ -96,20 +97,20 @@ def complete_lines(current: DataFrame, assignments: DataFrame) -> DataFrame:
 def clip_bounds_wide(complete: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """One row holding the exact lower and upper quantile of each clipped column and n.
 
-    Spark's percentile interpolates linearly at position (n - 1) * p, like
-    the reference definition. Its buffer is a map from distinct value to
-    count, merged map-side, so its size follows the number of distinct
-    values (cents and days), not the number of rows.
+    Quantiles interpolate linearly at position (n - 1) * p. They come from
+    the distributed rank search of operators.quantiles, whose memory does
+    not grow with the rows or the distinct values; the ten bounds are then
+    one literal row.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in CLIPPED:
-        aggs.append(F.percentile(F.col(c), [lower, upper]).alias(f"q_{c}"))
-    wide = complete.agg(*aggs)
-    out = [F.col("rows")]
-    for c in CLIPPED:
-        out.append(F.col(f"q_{c}")[0].alias(f"lo_{c}"))
-        out.append(F.col(f"q_{c}")[1].alias(f"hi_{c}"))
-    return wide.select(*out)
+    cols = list(CLIPPED)
+    q = exact_quantiles(complete, cols, [lower, upper])
+    n = complete.count()
+    fields = ["rows bigint"]
+    values: list = [n]
+    for c in cols:
+        fields += [f"lo_{c} double", f"hi_{c} double"]
+        values += [q[(c, lower)], q[(c, upper)]]
+    return complete.sparkSession.createDataFrame([tuple(values)], ", ".join(fields))
 
 
 def clip_bounds_wide_approx(

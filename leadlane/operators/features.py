@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from leadlane.config import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from leadlane.functions.stats import most_frequent
+from leadlane.operators.quantiles import exact_quantiles
 
 
 def categorical_fill(train: DataFrame) -> DataFrame:
@@ -34,16 +35,18 @@ def categorical_fill(train: DataFrame) -> DataFrame:
 def numeric_fill(train: DataFrame, approximate: bool = False, accuracy: int = 20000) -> DataFrame:
     """One row per numeric feature with its training median.
 
-    Exact medians interpolate at position (n - 1) / 2; the approximate form
-    uses a fixed-size quantile sketch whose rank error is below n / accuracy.
+    Exact medians interpolate at position (n - 1) / 2 and come from the
+    distributed rank search; the approximate form uses a fixed-size quantile
+    sketch whose rank error is below n / accuracy.
     """
     if approximate:
         aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in NUMERIC_FEATURES]
-    else:
-        aggs = [F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in NUMERIC_FEATURES]
-    wide = train.agg(*aggs)
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in NUMERIC_FEATURES)
-    return wide.selectExpr(f"stack({len(NUMERIC_FEATURES)}, {pairs}) AS (feature, fill_value)")
+        wide = train.agg(*aggs)
+        pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in NUMERIC_FEATURES)
+        return wide.selectExpr(f"stack({len(NUMERIC_FEATURES)}, {pairs}) AS (feature, fill_value)")
+    q = exact_quantiles(train, list(NUMERIC_FEATURES), [0.5])
+    rows = [(c, q[(c, 0.5)]) for c in NUMERIC_FEATURES]
+    return train.sparkSession.createDataFrame(rows, "feature string, fill_value double")
 
 
 def _fill_map(df: DataFrame) -> dict:

@@ -368,3 +368,96 @@ FROM derived
 WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND lead_time_days >= 0
 GROUP BY product_name, region, ship_mode, factory"""
 )
+
+TRAIN_CTE = (
+    PARSED_CTE
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY order_date, row_id NULLS LAST, ingested_at) AS pos,
+    count(*) OVER () AS n_rows
+  FROM prepared
+),
+train AS (
+  SELECT * FROM ranked
+  WHERE pos <= greatest(1, CAST(floor(n_rows * CAST(0.8 AS DOUBLE)) AS BIGINT))
+)"""
+)
+
+_CATEGORICAL = ("division", "region", "ship_mode", "product_name", "product_id", "factory")
+_NUMERIC = (
+    "sales",
+    "units",
+    "gross_profit",
+    "cost",
+    "profit_margin",
+    "order_year",
+    "order_month",
+    "order_day_of_week",
+)
+
+
+def _mode_of(col: str) -> str:
+    return (
+        f"(SELECT {col} FROM train WHERE {col} IS NOT NULL GROUP BY {col} "
+        f'ORDER BY count(*) DESC, {col} COLLATE "binary" LIMIT 1)'
+    )
+
+
+IMPUTE_CATEGORICAL_SQL = (
+    "WITH "
+    + TRAIN_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(f"SELECT '{c}' AS feature, {_mode_of(c)} AS fill_value" for c in _CATEGORICAL)
+)
+
+IMPUTE_NUMERIC_SQL = (
+    "WITH "
+    + TRAIN_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, CAST(quantile_cont(CAST({c} AS DOUBLE), 0.5) AS DOUBLE) AS fill_value FROM train"
+        for c in _NUMERIC
+    )
+)
+
+_IMPUTED_CTE = (
+    TRAIN_CTE
+    + """,
+fills AS (SELECT """
+    + ", ".join(f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS m_{c}" for c in _NUMERIC)
+    + """ FROM train),
+imputed AS (
+  SELECT """
+    + ", ".join(f"coalesce({c}, {_mode_of(c)}) AS {c}" for c in _CATEGORICAL)
+    + ", "
+    + ", ".join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in _NUMERIC)
+    + """
+  FROM train CROSS JOIN fills
+)"""
+)
+
+STANDARDIZE_SQL = (
+    "WITH "
+    + _IMPUTED_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, avg({c}) AS mean, "
+        f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM imputed"
+        for c in _NUMERIC
+    )
+)
+
+ONE_HOT_ENCODE_SQL = (
+    "WITH "
+    + _IMPUTED_CTE
+    + """,
+cats AS ("""
+    + "\nUNION\n".join(
+        f"SELECT DISTINCT '{c}' AS feature, CAST({c} AS VARCHAR) AS category FROM imputed WHERE {c} IS NOT NULL"
+        for c in _CATEGORICAL
+    )
+    + """)
+SELECT feature, category,
+  CAST(row_number() OVER (PARTITION BY feature ORDER BY category COLLATE "binary") - 1 AS INTEGER) AS slot
+FROM cats"""
+)

@@ -31,6 +31,11 @@ CASES = [
     ("scenario_confidence", jobs_sql.SCENARIO_CONFIDENCE_SQL),
     ("location_distances", jobs_sql.LOCATION_DISTANCES_SQL),
     ("candidate_factory_distances", jobs_sql.CANDIDATE_FACTORY_DISTANCES_SQL),
+    ("impute_categorical", jobs_sql.IMPUTE_CATEGORICAL_SQL),
+    ("impute_numeric", jobs_sql.IMPUTE_NUMERIC_SQL),
+    ("standardize", jobs_sql.STANDARDIZE_SQL),
+    ("one_hot_encode", jobs_sql.ONE_HOT_ENCODE_SQL),
+    ("streaming_route_lead_time", jobs_sql.STREAMING_ROUTE_LEAD_TIME_SQL),
 ]
 
 
