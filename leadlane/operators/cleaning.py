@@ -84,16 +84,24 @@ def assign_factory(lines: DataFrame, assignments: DataFrame) -> DataFrame:
     ).drop("_assigned_product", "_assigned_factory")
 
 
-def complete_lines(current: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Lines whose two dates and four measures all parse, with derived columns, unclamped."""
+def _complete_unassigned(current: DataFrame) -> DataFrame:
     dated = with_dates(current).where(
         F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
     )
-    derived = assign_factory(with_calendar(dated), assignments)
-    measured = with_margin(with_measures(derived))
+    measured = with_margin(with_measures(with_calendar(dated)))
     return measured.where(" AND ".join(f"{m} IS NOT NULL" for m in MEASURES))
 
 
+def complete_lines(current: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Lines whose two dates and four measures all parse, with derived columns, unclamped."""
+    return assign_factory(_complete_unassigned(current), assignments)
+
+
+def complete_bounds(current: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+    """Clip bounds of the complete lines; the factory lookup does not affect them, so it is skipped."""
+    return clip_bounds_wide(_complete_unassigned(current).select(*CLIPPED), lower, upper)
+
+
 def clip_bounds_wide(complete: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """One row holding the exact lower and upper quantile of each clipped column and n.
 
@@ -170,7 +178,7 @@ def prepare_orders(
     bounds = (
         clip_bounds_wide_approx(complete, lower, upper)
         if approximate_bounds
-        else clip_bounds_wide(complete, lower, upper)
+        else complete_bounds(current, lower, upper)
     )
     return (
         clamp(complete, bounds)
@@ -195,7 +203,7 @@ def prepare_rejects(
     )
     complete = complete_lines(current, assignments)
     late = (
-        clamp(complete, clip_bounds_wide(complete, lower, upper))
+        clamp(complete, complete_bounds(current, lower, upper))
         .where(F.col("lead_time_days") < 0)
         .select("row_id", "ingested_at", F.lit("negative_lead_time").alias("reason"))
     )

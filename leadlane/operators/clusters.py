@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROUTES_PER_PARTITION = 100_000
+
 ROUTE_FEATURES = (
     "lead_time_days_mean",
     "lead_time_days_std",
@@ -60,7 +62,10 @@ def route_clusters(
     k = min(int(n_clusters), routes)
     if k <= 1:
         return summary.withColumn("route_cluster", F.lit(0).cast("int"))
-    data = _standardised(summary).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each k-means iteration is a job over the routes; size the partitions
+    # to the route count so small tables do not pay for idle tasks.
+    parts = max(1, -(-routes // ROUTES_PER_PARTITION))
+    data = _standardised(summary).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def fit(i: int):
             km = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features", predictionCol="_label")

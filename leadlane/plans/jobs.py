@@ -77,10 +77,9 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 1st and 99th percentile bounds of lead time and the measures."""
-    d = _ws(spark, data_dir).defaults
-    return cleaning.bounds_long(
-        cleaning.clip_bounds_wide(_complete(spark, data_dir), d.clip_lower, d.clip_upper)
-    )
+    ws = _ws(spark, data_dir)
+    d = ws.defaults
+    return cleaning.bounds_long(cleaning.complete_bounds(ws.current_lines, d.clip_lower, d.clip_upper))
 
 
 def clip_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +94,8 @@ def winsorize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete lines with lead time and measures clamped into their bounds."""
     d = _ws(spark, data_dir).defaults
     complete = _complete(spark, data_dir)
-    clamped = cleaning.clamp(complete, cleaning.clip_bounds_wide(complete, d.clip_lower, d.clip_upper))
+    bounds = cleaning.complete_bounds(_ws(spark, data_dir).current_lines, d.clip_lower, d.clip_upper)
+    clamped = cleaning.clamp(complete, bounds)
     return clamped.select(
         "row_id", "ingested_at", "lead_time_days", "sales", "units", "gross_profit", "cost"
     )

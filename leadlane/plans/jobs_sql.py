@@ -461,3 +461,16 @@ SELECT feature, category,
   CAST(row_number() OVER (PARTITION BY feature ORDER BY category COLLATE "binary") - 1 AS INTEGER) AS slot
 FROM cats"""
 )
+
+EXPAND_SCENARIOS_SQL = (
+    "WITH "
+    + PARSED_CTE
+    + ","
+    + _mode("factory")
+    + """
+SELECT p.row_id, p.ingested_at, p.product_name, m.factory AS current_factory, f.factory AS candidate_factory
+FROM prepared p
+LEFT JOIN factory_mode m ON p.product_name IS NOT DISTINCT FROM m.product_name
+CROSS JOIN factories f
+WHERE f.factory <> m.factory"""
+)

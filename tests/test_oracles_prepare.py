@@ -36,6 +36,7 @@ CASES = [
     ("standardize", jobs_sql.STANDARDIZE_SQL),
     ("one_hot_encode", jobs_sql.ONE_HOT_ENCODE_SQL),
     ("streaming_route_lead_time", jobs_sql.STREAMING_ROUTE_LEAD_TIME_SQL),
+    ("expand_scenarios", jobs_sql.EXPAND_SCENARIOS_SQL),
 ]
 
 
