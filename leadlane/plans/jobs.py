@@ -386,6 +386,16 @@ def scenario_lead_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scenario_lead_time_table(_ws(spark, data_dir).recommendations())
 
 
+def factory_load_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factory: lines made today, gained and lost if every product takes its best move."""
+    from leadlane.operators import reports
+
+    ws = _ws(spark, data_dir)
+    return reports.factory_load_shift(
+        ws.recommendations(), routes.route_baseline(ws.prepared), ws.factory_names
+    )
+
+
 def recommendations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as one UTF-8 CSV and return it read back as text."""
     from leadlane.operators import reports

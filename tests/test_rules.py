@@ -261,3 +261,13 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert float(back.a) == 0.1 + 0.2 and float(back.b) == 1e-5
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
+
+
+def test_factory_load_shift_balances(spark):
+    prepared, totals = _scenario_inputs(spark)
+    recs = scenarios.recommend(prepared, totals, ["product_name"])
+    base = routes.route_baseline(prepared)
+    out = {r.factory: tuple(r)[1:] for r in reports.factory_load_shift(recs, base, FACTORIES).collect()}
+    assert out["plant_a"] == (2, 0, 2, 0)
+    assert out["plant_b"] == (0, 2, 0, 2)
+    assert sum(v[3] for v in out.values()) == 2
