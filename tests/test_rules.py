@@ -271,3 +271,19 @@ def test_factory_load_shift_balances(spark):
     assert out["plant_a"] == (2, 0, 2, 0)
     assert out["plant_b"] == (0, 2, 0, 2)
     assert sum(v[3] for v in out.values()) == 2
+
+
+def test_rank_search_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from leadlane.operators.quantiles import exact_quantiles, rank_search_quantiles
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.lognormal(3, 2, 5000), -rng.exponential(5, 1000), np.full(300, 7.25)])
+    df = spark.createDataFrame([(float(v), float(v) * 3) for v in vals] + [(None, None)], "a double, b double")
+    probs = [0.0, 0.01, 0.5, 0.99, 1.0]
+    got = rank_search_quantiles(df, ["a", "b"], probs)
+    for q in probs:
+        assert got[("a", q)] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12)
+        assert got[("b", q)] == pytest.approx(float(np.quantile(vals * 3, q)), rel=1e-12)
+    assert exact_quantiles(df, ["a"], [0.5])[("a", 0.5)] == pytest.approx(float(np.quantile(vals, 0.5)), rel=1e-12)
