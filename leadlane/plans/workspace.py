@@ -23,16 +23,57 @@ from leadlane.sources.tables import read_order_lines, read_table, write_table
 
 _RUN = uuid.uuid4().hex[:12]
 _LOCK = threading.Lock()
+_PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def _source_digest() -> str:
+    """Digest of the library's own source, so outputs of other code are never reused."""
+    h = hashlib.sha1()
+    for root, _, files in sorted(os.walk(_PACKAGE)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(root, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the input tables' paths, sizes and modification times and of the code."""
+    from leadlane.sources.tables import TABLE_NAMES, table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(os.path.abspath(data_dir).encode())
+    for name in TABLE_NAMES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            h.update(f"{name}:absent".encode())
+            continue
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        h.update(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+    h.update(_source_digest().encode())
+    return h.hexdigest()[:16]
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 
 
 def workspace_for(spark: SparkSession, data_dir: str, defaults: Defaults | None = None) -> "Workspace":
-    """The workspace of this process for one data folder, created on first use."""
+    """The workspace for one data folder, created on first use.
+
+    Its folder is named by a fingerprint of the inputs, the library code and
+    the parameters, and it resumes: a stage finished by an earlier run over
+    the same inputs and code is read, not recomputed.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None or (defaults is not None and ws.defaults != defaults):
-            ws = Workspace(spark, data_dir, defaults=defaults)
+            d = defaults or Defaults()
+            tag = input_fingerprint(spark, data_dir) + "-" + hashlib.sha1(repr(d).encode()).hexdigest()[:8]
+            out_dir = os.path.join(shared_dir(spark), "leadlane", "stages", tag)
+            ws = Workspace(spark, data_dir, out_dir=out_dir, defaults=d, resume=True)
             _WORKSPACES[key] = ws
         return ws
 
@@ -67,15 +108,17 @@ class Workspace:
             return read_order_lines(self.spark, self.data_dir)
         return read_table(self.spark, self.data_dir, name)
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df, name: str) -> DataFrame:
         """Write a stage output and return it read back.
 
-        A resumed workspace reads a stage that an earlier attempt finished
-        (its _SUCCESS marker is present) instead of computing it again.
+        df is a DataFrame or a function building it; a resumed workspace
+        reads a stage that an earlier attempt finished (its _SUCCESS marker
+        is present) without building the plan, which for some stages runs
+        jobs of its own (bounds, the split cut).
         """
         if self.resume and self._finished(name):
             return self.spark.read.parquet(self.path(name))
-        return write_table(df, self.path(name))
+        return write_table(df() if callable(df) else df, self.path(name))
 
     def _finished(self, name: str) -> bool:
         from leadlane.streaming.buckets import path_exists
@@ -97,7 +140,7 @@ class Workspace:
     def current_lines(self) -> DataFrame:
         from leadlane.operators.current import current_order_lines
 
-        return self.write(current_order_lines(self.table("order_lines")), "current_order_lines")
+        return self.write(lambda: current_order_lines(self.table("order_lines")), "current_order_lines")
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -105,7 +148,7 @@ class Workspace:
 
         d = self.defaults
         return self.write(
-            prepare_orders(self.current_lines, self.table("assignments"), d.clip_lower, d.clip_upper),
+            lambda: prepare_orders(self.current_lines, self.table("assignments"), d.clip_lower, d.clip_upper),
             "prepared_orders",
         )
 
@@ -115,7 +158,7 @@ class Workspace:
 
         d = self.defaults
         return self.write(
-            prepare_rejects(self.current_lines, self.table("assignments"), d.clip_lower, d.clip_upper),
+            lambda: prepare_rejects(self.current_lines, self.table("assignments"), d.clip_lower, d.clip_upper),
             "prepare_rejects",
         )
 
@@ -123,7 +166,7 @@ class Workspace:
     def split(self) -> DataFrame:
         from leadlane.operators.split import time_split
 
-        return self.write(time_split(self.prepared, self.defaults.train_ratio), "split_orders")
+        return self.write(lambda: time_split(self.prepared, self.defaults.train_ratio), "split_orders")
 
     @cached_property
     def feature_stats(self):
@@ -144,7 +187,7 @@ class Workspace:
     @cached_property
     def featurized(self) -> DataFrame:
         """Every prepared line with its split label and feature vector."""
-        return self.write(self.feature_model.transform(self.split), "featurized_orders")
+        return self.write(lambda: self.feature_model.transform(self.split), "featurized_orders")
 
     @cached_property
     def suite(self):
@@ -157,6 +200,13 @@ class Workspace:
         from leadlane.config import MODEL_ORDER
         from leadlane.operators.models import SuiteResult, fit_model, pick_champion, regression_metrics
 
+        if self.resume and self._finished("leaderboard") and all(
+            self._finished(f"models/{m}/metadata") for m in MODEL_ORDER
+        ):
+            board = self.spark.read.parquet(self.path("leaderboard"))
+            models = {m: PipelineModel.load(self.path(f"models/{m}")) for m in MODEL_ORDER}
+            champion = board.where("is_champion").first()["model"]
+            return SuiteResult(models=models, leaderboard=board, champion=champion)
         train = self.featurized.where("split = 'train'")
         cores = self.spark.sparkContext.defaultParallelism
         if train.rdd.getNumPartitions() < cores:
@@ -195,7 +245,9 @@ class Workspace:
         from pyspark.ml import PipelineModel
 
         model = PipelineModel(stages=[self.feature_model, self.suite.models[self.suite.champion]])
-        return self.save_model(model, "champion_model")
+        if not (self.resume and self._finished("champion_model/metadata")):
+            model.write().overwrite().save(self.path("champion_model"))
+        return model
 
     @cached_property
     def factory_names(self) -> list[str]:
@@ -209,7 +261,7 @@ class Workspace:
         from leadlane.operators.scenarios import scenario_totals
 
         return self.write(
-            scenario_totals(self.prepared, self.factory_names, self.champion_model), "scenario_totals"
+            lambda: scenario_totals(self.prepared, self.factory_names, self.champion_model), "scenario_totals"
         )
 
     def recommendations(self, grain: tuple[str, ...] = ("product_name",)) -> DataFrame:
@@ -219,16 +271,18 @@ class Workspace:
         cache = self.__dict__.setdefault("_recommendations", {})
         if grain not in cache:
             d = self.defaults
-            recs = recommend(
-                self.prepared,
-                self.scenario_totals,
-                list(grain),
-                d.speed_weight,
-                d.top_n,
-                d.risk_penalty,
-                d.confidence_scale_days,
-            )
-            cache[grain] = self.write(recs, "recommendations/" + "__".join(grain))
+            def build():
+                return recommend(
+                    self.prepared,
+                    self.scenario_totals,
+                    list(grain),
+                    d.speed_weight,
+                    d.top_n,
+                    d.risk_penalty,
+                    d.confidence_scale_days,
+                )
+
+            cache[grain] = self.write(build, "recommendations/" + "__".join(grain))
         return cache[grain]
 
     @cached_property
@@ -238,7 +292,7 @@ class Workspace:
 
         d = self.defaults
         return self.write(
-            route_clusters(route_summary(self.prepared), d.n_clusters, d.cluster_starts, d.seed),
+            lambda: route_clusters(route_summary(self.prepared), d.n_clusters, d.cluster_starts, d.seed),
             "route_clusters",
         )
 
@@ -246,16 +300,16 @@ class Workspace:
     def upload_parsed(self) -> DataFrame:
         from leadlane.operators.uploads import upload_lines_parse
 
-        return self.write(upload_lines_parse(self.table("order_uploads")), "upload_lines")
+        return self.write(lambda: upload_lines_parse(self.table("order_uploads")), "upload_lines")
 
     @cached_property
     def upload_quarantine(self) -> DataFrame:
         from leadlane.operators.uploads import upload_quarantine
 
-        return self.write(upload_quarantine(self.table("order_uploads")), "upload_quarantine")
+        return self.write(lambda: upload_quarantine(self.table("order_uploads")), "upload_quarantine")
 
     @cached_property
     def merged_lines(self) -> DataFrame:
         from leadlane.operators.uploads import upload_merge_orders
 
-        return self.write(upload_merge_orders(self.current_lines, self.upload_parsed), "merged_order_lines")
+        return self.write(lambda: upload_merge_orders(self.current_lines, self.upload_parsed), "merged_order_lines")
