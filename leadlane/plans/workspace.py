@@ -23,6 +23,9 @@ from leadlane.sources.tables import read_order_lines, read_table, write_table
 
 _RUN = uuid.uuid4().hex[:12]
 _LOCK = threading.Lock()
+# Optional session setting naming a run; a new label starts every stage afresh.
+RUN_LABEL_CONF = "spark.leadlane.run"
+
 _PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -62,8 +65,9 @@ _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 def workspace_for(spark: SparkSession, data_dir: str, defaults: Defaults | None = None) -> "Workspace":
     """The workspace for one data folder, created on first use.
 
-    Its folder is named by a fingerprint of the inputs, the library code and
-    the parameters, and it resumes: a stage finished by an earlier run over
+    Its folder is named by a fingerprint of the inputs, the library code,
+    the parameters and the optional run label (spark.leadlane.run), and it
+    resumes: a stage finished by an earlier run over
     the same inputs and code is read, not recomputed.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
@@ -71,7 +75,9 @@ def workspace_for(spark: SparkSession, data_dir: str, defaults: Defaults | None
         ws = _WORKSPACES.get(key)
         if ws is None or (defaults is not None and ws.defaults != defaults):
             d = defaults or Defaults()
-            tag = input_fingerprint(spark, data_dir) + "-" + hashlib.sha1(repr(d).encode()).hexdigest()[:8]
+            label = spark.conf.get(RUN_LABEL_CONF, "") or ""
+            params = hashlib.sha1((repr(d) + label).encode()).hexdigest()[:8]
+            tag = input_fingerprint(spark, data_dir) + "-" + params
             out_dir = os.path.join(shared_dir(spark), "leadlane", "stages", tag)
             ws = Workspace(spark, data_dir, out_dir=out_dir, defaults=d, resume=True)
             _WORKSPACES[key] = ws
