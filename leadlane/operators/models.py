@@ -38,8 +38,14 @@ def linear_regression(features_col: str = "features") -> LinearRegression:
     )
 
 
-def random_forest(defaults: Defaults, features_col: str = "features") -> RandomForestRegressor:
-    """Bootstrap forest of regression trees, every feature tried at every split."""
+def random_forest(
+    defaults: Defaults, features_col: str = "features", max_memory_mb: int = 256
+) -> RandomForestRegressor:
+    """Bootstrap forest of regression trees, every feature tried at every split.
+
+    max_memory_mb bounds the split statistics each task aggregates per pass;
+    every concurrent task holds such a buffer.
+    """
     return RandomForestRegressor(
         featuresCol=features_col,
         labelCol=LABEL,
@@ -51,8 +57,8 @@ def random_forest(defaults: Defaults, features_col: str = "features") -> RandomF
         subsamplingRate=1.0,
         bootstrap=True,
         seed=defaults.seed,
-        maxMemoryInMB=1024,
         cacheNodeIds=True,
+        maxMemoryInMB=int(max_memory_mb),
     )
 
 
@@ -87,12 +93,14 @@ def fit_gradient_boosting(train: DataFrame, defaults: Defaults, features_col: st
     return PipelineModel(stages=[fitted, restore, drop])
 
 
-def fit_model(name: str, train: DataFrame, defaults: Defaults, features_col: str = "features") -> PipelineModel:
+def fit_model(
+    name: str, train: DataFrame, defaults: Defaults, features_col: str = "features", max_memory_mb: int = 256
+) -> PipelineModel:
     """Fit one of the three named models on featurised training rows."""
     if name == "linear_regression":
         return PipelineModel(stages=[linear_regression(features_col).fit(train)])
     if name == "random_forest":
-        return PipelineModel(stages=[random_forest(defaults, features_col).fit(train)])
+        return PipelineModel(stages=[random_forest(defaults, features_col, max_memory_mb).fit(train)])
     if name == "gradient_boosting":
         return fit_gradient_boosting(train, defaults, features_col)
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_ORDER}")

@@ -224,14 +224,21 @@ class Workspace:
             if self.resume and self._finished(f"models/{name}/metadata"):
                 model = PipelineModel.load(self.path(f"models/{name}"))
             else:
-                model = self.save_model(fit_model(name, train, self.defaults), f"models/{name}")
+                model = self.save_model(
+                    fit_model(name, train, self.defaults, max_memory_mb=tree_buffer_mb), f"models/{name}"
+                )
             return name, model, regression_metrics(model.transform(test), name).first().asDict()
 
         # The three fits are independent Spark jobs; running them side by side
         # lets the boosting rounds, which are short sequential jobs, overlap
-        # with the forest's heavier passes.
+        # with the forest's heavier passes. A small driver heap fits them in turn.
+        heap = self.spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        workers = len(MODEL_ORDER) if heap >= 4 * 1024**3 else 1
+        # In local mode the tasks share this heap; keep their tree buffers inside it.
+        local = self.spark.sparkContext.master.startswith("local")
+        tree_buffer_mb = max(16, min(256, heap // (1024**2) // (4 * max(1, cores)))) if local else 256
         try:
-            with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
+            with ThreadPoolExecutor(max_workers=workers) as pool:
                 results = list(pool.map(fit_and_score, MODEL_ORDER))
         finally:
             train.unpersist()
