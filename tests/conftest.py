@@ -28,9 +28,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
     )
+    if "spark.checkpoint.dir" not in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadlane-tests-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadlane-tests-"))
     apply_recommended_conf(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
