@@ -22,6 +22,7 @@ from leadlane.llm.common import add_columns, free_prefix, in_slices, scratch_tab
 # only lets more lines through to the exact count.
 FILTER_BITS = 1 << 26
 SEGMENTS = 64
+SALTS = 32
 SPACE = b" \t\n\x0b\x0c\r"
 # Line hashes that a task gathers before it passes them on.
 GATHERED = 1 << 20
@@ -142,7 +143,10 @@ def drop_shared_lines(
         .where(F.col("docs") >= min_docs)
     )
     mine = F.struct("line", (F.lit(keep_first) & (F.col("_row") == F.col("first"))).alias("keep"))
-    drops = found.join(shared, "line").groupBy(F.col("_row").alias(row)).agg(F.collect_set(mine).alias(gone))
+    # A line that a third of all documents share is joined in SALTS parts.
+    dealt = found.withColumn("_salt", F.pmod("_row", F.lit(SALTS)))
+    copied = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    drops = dealt.join(copied, ["line", "_salt"]).groupBy(F.col("_row").alias(row)).agg(F.collect_set(mine).alias(gone))
 
     def remove(texts: list[str | None], drops: list[list[dict] | None]) -> list[list]:
         out: list[tuple[str, int, int]] = []
