@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from leadlane.config import CLIPPED, MEASURES, ORDER_LINE_COLUMNS, UNKNOWN_FACTORY
 from leadlane.functions.parsing import parse_day_first_date, parse_plain_decimal
-from leadlane.operators.lookup import checked_broadcast
 from leadlane.operators.quantiles import exact_quantiles
 
 PREPARED_COLUMNS = ORDER_LINE_COLUMNS + (
@@ -77,7 +76,7 @@ def assign_factory(lines: DataFrame, assignments: DataFrame) -> DataFrame:
         F.col("product_name").alias("_assigned_product"), F.col("factory").alias("_assigned_factory")
     )
     joined = lines.join(
-        checked_broadcast(dim), F.col("product_name") == F.col("_assigned_product"), "left"
+        dim, F.col("product_name") == F.col("_assigned_product"), "left"
     )
     return joined.withColumn(
         "factory", F.coalesce(F.col("_assigned_factory"), F.lit(UNKNOWN_FACTORY))

@@ -15,7 +15,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROUTES_PER_PARTITION = 100_000
+# Partitions of the routes while k-means runs over them. The number can decide
+# which starts are drawn, so it is the same at every size.
+ROUTE_PARTITIONS = 8
 
 ROUTE_FEATURES = (
     "lead_time_days_mean",
@@ -51,6 +53,7 @@ def route_clusters(
     starts: int = 10,
     seed: int = 42,
     max_iter: int = 300,
+    partitions: int = ROUTE_PARTITIONS,
 ) -> DataFrame:
     """The route summary with route_cluster, numbered by ascending mean lead time.
 
@@ -62,10 +65,7 @@ def route_clusters(
     k = min(int(n_clusters), routes)
     if k <= 1:
         return summary.withColumn("route_cluster", F.lit(0).cast("int"))
-    # Each k-means iteration is a job over the routes; size the partitions
-    # to the route count so small tables do not pay for idle tasks.
-    parts = max(1, -(-routes // ROUTES_PER_PARTITION))
-    data = _standardised(summary).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _standardised(summary).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def fit(i: int):
             km = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features", predictionCol="_label")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from leadlane.operators.lookup import checked_broadcast
 
 
 class DimensionError(ValueError):
@@ -47,7 +46,7 @@ def validate_dimensions(factories: DataFrame, assignments: DataFrame) -> None:
         raise DimensionError("assignments has null values")
     if a["keys"] != a["n"]:
         raise DimensionError("assignments names a product twice")
-    dangling = assignments.join(checked_broadcast(factories.select("factory")), "factory", "left_anti")
+    dangling = assignments.join(factories.select("factory"), "factory", "left_anti")
     missing = [r["factory"] for r in dangling.select("factory").distinct().limit(10).collect()]
     if missing:
         raise DimensionError(f"assignments name factories missing from factories: {missing}")
@@ -56,7 +55,7 @@ def validate_dimensions(factories: DataFrame, assignments: DataFrame) -> None:
 def factory_dimensions(factories: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each product's current factory with its location, after validating both tables."""
     validate_dimensions(factories, assignments)
-    return assignments.join(checked_broadcast(factories), "factory", "inner").select(
+    return assignments.join(factories, "factory", "inner").select(
         "product_name", "factory", "latitude", "longitude"
     )
 
@@ -80,7 +79,7 @@ def product_catalog(current: DataFrame, assignments: DataFrame) -> DataFrame:
         .agg(F.min_by("division", order).alias("division"))
     )
     return first_division.join(
-        checked_broadcast(assignments.select("product_name", "factory")), "product_name", "inner"
+        assignments.select("product_name", "factory"), "product_name", "inner"
     ).select("division", "product_name", "factory")
 
 
@@ -99,7 +98,7 @@ def unassigned_products(current: DataFrame, assignments: DataFrame) -> DataFrame
     distinct names, never per line.
     """
     per_name = current.groupBy("product_name").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    assigned = checked_broadcast(assignments.select(F.col("product_name").alias("_assigned")))
+    assigned = assignments.select(F.col("product_name").alias("_assigned"))
     unmatched = per_name.join(
         assigned, F.col("product_name") == F.col("_assigned"), "left_anti"
     )
@@ -108,7 +107,7 @@ def unassigned_products(current: DataFrame, assignments: DataFrame) -> DataFrame
         F.col("product_name").alias("_assigned"), _loose_name("product_name").alias("_loose")
     )
     matches = (
-        folded.join(checked_broadcast(targets), "_loose", "left")
+        folded.join(targets, "_loose", "left")
         .groupBy("product_name", "lines")
         .agg(
             F.count("_assigned").alias("_n"),

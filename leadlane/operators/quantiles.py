@@ -19,13 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEARCH_BUCKETS = 4096
-MAX_ROUNDS = 64
-
-# Spark's exact percentile keeps one (value, count) entry per distinct value
-# and merges the maps in one task. Up to this many distinct values (a few
-# tens of megabytes) it is the faster exact method; beyond it the rank
-# search below takes over.
-MAP_LIMIT = 1_000_000
 
 
 def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -36,34 +29,10 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
     """{(column, q): quantile} for every column and probability; None for an empty column.
 
-    A HyperLogLog pass estimates each column's distinct values; columns with
-    a bounded value domain (cents, days, counts) use Spark's percentile in
-    one aggregate, the others the rank search. Both are exact.
+    The search goes on until every rank is resolved. Each round narrows a
+    range by the number of buckets, and its ends are values of the data.
     """
     cols = list(cols)
-    probs = [float(q) for q in probs]
-    est = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(f"d{i}") for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if est[f"d{i}"] <= MAP_LIMIT]
-    large = [c for c in cols if c not in small]
-    out: dict[tuple[str, float], float | None] = {}
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), probs).alias(f"p{i}") for i, c in enumerate(small)]
-        ).first()
-        for i, c in enumerate(small):
-            vals = row[f"p{i}"]
-            for j, q in enumerate(probs):
-                out[(c, q)] = None if vals is None else vals[j]
-    if large:
-        out.update(rank_search_quantiles(df, large, probs))
-    return out
-
-
-def rank_search_quantiles(
-    df: DataFrame, cols: list[str], probs: list[float]
-) -> dict[tuple[str, float], float | None]:
-    """Exact quantiles by the bucketed rank search, memory independent of the data."""
-    cols = list(cols)
     long = _long_values(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = {
@@ -94,18 +63,17 @@ def rank_search_quantiles(
         for t in targets.values():
             if t["lo"] == t["hi"]:
                 t["value"] = t["lo"]
-        for _ in range(MAX_ROUNDS):
-            open_ids = [tid for tid, t in targets.items() if t["value"] is None]
-            if not open_ids:
-                break
+        while open_ids := [tid for tid, t in targets.items() if t["value"] is None]:
             spec = long.sparkSession.createDataFrame(
                 [(tid, targets[tid]["m"], targets[tid]["lo"], targets[tid]["hi"]) for tid in open_ids],
                 "t long, tm long, tlo double, thi double",
             )
-            width = (F.col("thi") - F.col("tlo")) / F.lit(float(SEARCH_BUCKETS))
-            bucket = F.least(
-                F.floor((F.col("v") - F.col("tlo")) / width).cast("long"), F.lit(SEARCH_BUCKETS - 1)
+            # Halves keep the widest ranges finite; the narrowest have no halves.
+            half = F.col("thi") / 2 - F.col("tlo") / 2
+            share = F.when(half > 0, (F.col("v") / 2 - F.col("tlo") / 2) / half).otherwise(
+                (F.col("v") - F.col("tlo")) / (F.col("thi") - F.col("tlo"))
             )
+            bucket = F.least(F.floor(share * SEARCH_BUCKETS).cast("long"), F.lit(SEARCH_BUCKETS - 1))
             joined = long.join(
                 F.broadcast(spec),
                 (F.col("m") == F.col("tm")) & (F.col("v") >= F.col("tlo")) & (F.col("v") <= F.col("thi")),

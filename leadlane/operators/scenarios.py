@@ -1,8 +1,8 @@
 """What-if scoring: every product and route re-predicted at every other factory.
 
 Each prepared line is paired with its own factory and every factory of the
-dimension by an explode over a literal array of the (size-checked) factory
-names, so there is no join and no shuffle before scoring. The champion
+dimension by an explode over one array of the factory names, so there is no
+shuffle before scoring. The champion
 model scores the pairs in the same stage, and a partial hash aggregate
 reduces them to prediction totals per (product, region, ship mode, current
 factory, candidate factory) before the only shuffle. Every grain of
@@ -21,20 +21,16 @@ from leadlane.operators.routes import confidence_from_sigma
 
 SELECTION_KEYS = ("product_name", "region", "ship_mode")
 
-# Largest factory dimension that is inlined as a literal array.
-MAX_FACTORIES = 10_000
 
+def factory_names(factories: DataFrame) -> list[str]:
+    """Sorted factory names of the dimension."""
+    return sorted(r["factory"] for r in factories.where("factory is not null").select("factory").distinct().collect())
 
-def factory_names(factories: DataFrame, max_rows: int = MAX_FACTORIES) -> list[str]:
-    """Sorted factory names of the dimension, refusing an unexpectedly large one."""
-    names = [r["factory"] for r in factories.select("factory").distinct().limit(max_rows + 1).collect()]
-    if len(names) > max_rows:
-        raise ValueError(f"more than {max_rows} factories; scenario fan-out would not be bounded")
-    return sorted(n for n in names if n is not None)
 
-
-def _candidates(names: list[str]) -> Column:
-    return F.array_distinct(F.concat(F.array(F.col("factory")), F.array(*[F.lit(n) for n in names])))
+def _with_names(prepared: DataFrame, names: list[str]) -> DataFrame:
+    """The lines with all factory names as ``_names``, joined from a single row."""
+    row = prepared.sparkSession.createDataFrame([(names,)], "_names array<string>")
+    return prepared.crossJoin(F.broadcast(row))
 
 
 def expand_scenarios(prepared: DataFrame, names: list[str]) -> DataFrame:
@@ -42,9 +38,9 @@ def expand_scenarios(prepared: DataFrame, names: list[str]) -> DataFrame:
 
     A line at 'Unknown' pairs with all factories. Only the factory changes.
     """
-    others = F.filter(F.array(*[F.lit(n) for n in names]), lambda f: f != F.col("factory"))
-    return prepared.select(
-        "*", F.explode(others).alias("candidate_factory")
+    others = F.filter("_names", lambda f: f != F.col("factory"))
+    return _with_names(prepared, names).select(
+        *prepared.columns, F.explode(others).alias("candidate_factory")
     ).withColumnRenamed("factory", "current_factory")
 
 
@@ -54,8 +50,9 @@ def scenario_totals(prepared: DataFrame, names: list[str], model: Transformer) -
     The candidate set of a line is its own factory plus every factory of the
     dimension; its factory column is replaced by the candidate before scoring.
     """
-    paired = prepared.select(
-        "*", F.explode(_candidates(names)).alias("candidate_factory")
+    candidates = F.array_distinct(F.concat(F.array("factory"), "_names"))
+    paired = _with_names(prepared, names).select(
+        *prepared.columns, F.explode(candidates).alias("candidate_factory")
     ).withColumn("current_factory", F.col("factory")).withColumn("factory", F.col("candidate_factory"))
     scored = model.transform(paired)
     return scored.groupBy(*SELECTION_KEYS, "current_factory", "candidate_factory").agg(

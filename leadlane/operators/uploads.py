@@ -2,11 +2,9 @@
 
 Each file's first line names the twelve export columns in that file's own
 order, so data lines are mapped by header name. Parsing is native SQL: a
-line is split at commas outside double quotes (a regular expression that
-looks ahead for an even number of quotes), quoted fields lose their outer
+line is split at commas outside double quotes, quoted fields lose their outer
 quotes and doubled quotes become one. Lines are joined to their file's
-header on upload_id; the header table has one row per file and is broadcast
-when its checked size allows.
+header on upload_id; the header table has one row per file.
 """
 
 from __future__ import annotations
@@ -16,20 +14,34 @@ from pyspark.sql import functions as F
 
 from leadlane.config import EXPORT_COLUMNS, EXPORT_HEADER, ORDER_LINE_COLUMNS
 from leadlane.operators.current import current_order_lines
-from leadlane.operators.lookup import checked_broadcast
 
-# Split at a comma followed by an even number of double quotes up to the end.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma inside quotes while a line is split; its own occurrences are marked.
+_MARK = "\x01"
 
 PARSED_COLUMNS = ("upload_id", "line_no", "received_at") + EXPORT_COLUMNS
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
+    quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_fields(text: Column) -> Column:
+    """Fields between the commas outside double quotes, in time linear in the line's length.
+
+    Cut at the quotes, every second piece lies inside them; its commas are
+    hidden while the line is split.
+    """
+    pieces = F.split(F.replace(text, F.lit(_MARK), F.lit(f"{_MARK}0")), '"', -1)
+    hidden = F.transform(
+        pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(f"{_MARK}1"))).otherwise(p)
+    )
+    fields = F.split(F.array_join(hidden, '"'), ",", -1)
+    shown = F.transform(fields, lambda f: F.replace(f, F.lit(f"{_MARK}1"), F.lit(",")))
+    return F.transform(shown, lambda f: F.replace(f, F.lit(f"{_MARK}0"), F.lit(_MARK)))
+
+
 def text_lines(uploads: DataFrame) -> DataFrame:
     """One row per (upload_id, line_no) with the text stripped and split into fields.
 
@@ -38,18 +50,19 @@ def text_lines(uploads: DataFrame) -> DataFrame:
     leading byte-order mark from line 1.
     """
     lines = uploads.dropDuplicates(["upload_id", "line_no"])
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.col("line")
+    text = F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     lines = lines.withColumn("_text", text)
     quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
-    fields = F.transform(F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    fields = F.transform(split_fields(F.col("_text")), _unquote)
     return lines.withColumns(
         {
             "_fields": fields,
             "_unclosed": (quotes % 2) == 1,
         }
     ).withColumn(
-        "_blank", F.forall("_fields", lambda f: F.regexp_replace(f, r"^\s+|\s+$", "") == "")
+        "_blank", F.forall("_fields", lambda f: ~f.rlike(r"\S"))
     )
 
 
@@ -70,7 +83,7 @@ def classified_lines(uploads: DataFrame) -> DataFrame:
     """Every distinct data line with its status: accepted, blank or a quarantine reason."""
     lines = text_lines(uploads)
     data = lines.where(F.col("line_no") > 1)
-    headers = checked_broadcast(_headers(lines))
+    headers = _headers(lines)
     joined = data.join(headers, "upload_id", "left")
     header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
     status = (

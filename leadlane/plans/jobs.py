@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlane.operators import cleaning, current, dimensions, geo, profile, routes
 from leadlane.plans.workspace import workspace_for
+from leadlane.sources.tables import table_path
 
 # The product, region and ship mode of the interactive selection example.
 EXAMPLE_PRODUCT = "Cocoa Crunch Bar"
@@ -468,7 +469,7 @@ def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadlane.streaming.order_ingest import landing_stream, run_order_ingest
 
     ws = _ws(spark, data_dir)
-    stream = landing_stream(spark, data_dir, "order_lines.parquet")
+    stream = landing_stream(spark, table_path(data_dir, "order_lines"))
     return run_order_ingest(
         spark, stream, ws.path("stream/current_order_lines"), ws.path("stream/order_ingest_checkpoint")
     )
@@ -479,7 +480,7 @@ def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadlane.streaming.upload_ingest import run_upload_ingest, upload_stream
 
     ws = _ws(spark, data_dir)
-    stream = upload_stream(spark, data_dir, "order_uploads.parquet")
+    stream = upload_stream(spark, table_path(data_dir, "order_uploads"))
     parsed, _ = run_upload_ingest(spark, stream, ws.path("stream/uploads"), ws.path("stream/upload_checkpoint"))
     return parsed
 
@@ -490,7 +491,7 @@ def streaming_route_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadlane.streaming.route_lead_time import run_route_lead_time
 
     ws = _ws(spark, data_dir)
-    stream = landing_stream(spark, data_dir, "order_lines.parquet")
+    stream = landing_stream(spark, table_path(data_dir, "order_lines"))
     return run_route_lead_time(
         spark, stream, ws.table("assignments"), ws.path("stream/routes"), ws.path("stream/route_checkpoint")
     )

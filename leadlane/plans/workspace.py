@@ -42,7 +42,7 @@ def _source_digest() -> str:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the input tables' paths, sizes and modification times and of the code."""
+    """Digest of every input file's path, size and modification time and of the code."""
     from leadlane.sources.tables import TABLE_NAMES, table_path
 
     jvm = spark.sparkContext._jvm
@@ -54,9 +54,12 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
         if not fs.exists(p):
             h.update(f"{name}:absent".encode())
             continue
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        h.update(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+        files = fs.listFiles(p, True)
+        states = []
+        while files.hasNext():
+            f = files.next()
+            states.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update(f"{name}:{sorted(states)}".encode())
     h.update(_source_digest().encode())
     return h.hexdigest()[:16]
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
@@ -70,18 +73,16 @@ def workspace_for(spark: SparkSession, data_dir: str, defaults: Defaults | None
     resumes: a stage finished by an earlier run over
     the same inputs and code is read, not recomputed.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    d = defaults or Defaults()
+    label = spark.conf.get(RUN_LABEL_CONF, "") or ""
+    params = hashlib.sha1((repr(d) + label).encode()).hexdigest()[:8]
+    tag = input_fingerprint(spark, data_dir) + "-" + params
+    key = (spark.sparkContext.applicationId, tag)
     with _LOCK:
-        ws = _WORKSPACES.get(key)
-        if ws is None or (defaults is not None and ws.defaults != defaults):
-            d = defaults or Defaults()
-            label = spark.conf.get(RUN_LABEL_CONF, "") or ""
-            params = hashlib.sha1((repr(d) + label).encode()).hexdigest()[:8]
-            tag = input_fingerprint(spark, data_dir) + "-" + params
+        if key not in _WORKSPACES:
             out_dir = os.path.join(shared_dir(spark), "leadlane", "stages", tag)
-            ws = Workspace(spark, data_dir, out_dir=out_dir, defaults=d, resume=True)
-            _WORKSPACES[key] = ws
-        return ws
+            _WORKSPACES[key] = Workspace(spark, data_dir, out_dir=out_dir, defaults=d, resume=True)
+        return _WORKSPACES[key]
 
 
 class Workspace:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 BUCKET = "_bucket"
 
@@ -22,6 +23,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stream_parquet(reader: DataStreamReader, path: str) -> DataFrame:
+    """Stream a Parquet table stored as one file or as a folder of part files."""
+    spark = SparkSession.active()
+    p, fs = _fs_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        # A stream watches a folder, so a single file is picked by its name.
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this job created earlier in the same batch."""
     p, fs = _fs_path(spark, path)

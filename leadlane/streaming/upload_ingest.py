@@ -14,6 +14,7 @@ from leadlane.streaming.buckets import (
     read_buckets,
     read_table_without_bucket,
     remove_own_folder,
+    stream_parquet,
     upsert_buckets,
 )
 
@@ -26,12 +27,12 @@ def file_bucket(buckets: int):
     return lambda df: F.pmod(F.xxhash64(F.col("upload_id")), F.lit(int(buckets))).cast("int")
 
 
-def upload_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int | None = None) -> DataFrame:
-    """The upload line files of a folder read as a stream."""
-    reader = spark.readStream.schema(ORDER_UPLOAD_SCHEMA).option("pathGlobFilter", file_glob)
+def upload_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The upload line files of a table read as a stream."""
+    reader = spark.readStream.schema(ORDER_UPLOAD_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder).select(*UPLOAD_COLUMNS)
+    return stream_parquet(reader, path).select(*UPLOAD_COLUMNS)
 
 
 def _rewrite(spark: SparkSession, df: DataFrame, table: str, staging: str, bucket_of, touched: list[int]) -> None:

@@ -263,6 +263,28 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert len(files) == 1
 
 
+def test_csv_export_keeps_names_apart(spark, tmp_path):
+    from leadlane.sources.export_csv import read_csv_text, write_csv
+
+    names = ["Bar", "Bar ", " Bar", "\tBar", "", " ", 'Bar, "dark" ', "Bär", None]
+    path = str(tmp_path / "names")
+    write_csv(spark.createDataFrame([(n, "plant_a") for n in names], "product_name string, factory string"), path)
+    back = [r.product_name for r in read_csv_text(spark, path).collect()]
+    assert sorted(map(repr, back)) == sorted(map(repr, names))
+
+
+def test_fields_are_split_outside_quotes(spark):
+    import csv
+
+    from leadlane.operators.uploads import _unquote, split_fields
+
+    # Lines made up for the test; one has a hundred thousand quotes.
+    lines = ['a,b', '"a,b",c', '"x ""y"", z",,', "", '"a\rb",c', '\x01,"\x01,0"', '"' + '""' * 50_000 + '",end']
+    rows = spark.createDataFrame([(t,) for t in lines], "t string").select(F.transform(split_fields(F.col("t")), _unquote).alias("f"))
+    wanted = [next(csv.reader([t], strict=True)) or [""] if "\r" not in t else ["a\rb", "c"] for t in lines]
+    assert [r.f for r in rows.collect()] == wanted
+
+
 def test_factory_load_shift_balances(spark):
     prepared, totals = _scenario_inputs(spark)
     recs = scenarios.recommend(prepared, totals, ["product_name"])
@@ -273,17 +295,29 @@ def test_factory_load_shift_balances(spark):
     assert sum(v[3] for v in out.values()) == 2
 
 
-def test_rank_search_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("kind", ["skewed", "wide", "close", "tiny", "many"])
+def test_quantiles_match_numpy(spark, kind):
     import numpy as np
 
-    from leadlane.operators.quantiles import exact_quantiles, rank_search_quantiles
+    from leadlane.operators.quantiles import exact_quantiles
 
     rng = np.random.default_rng(11)
-    vals = np.concatenate([rng.lognormal(3, 2, 5000), -rng.exponential(5, 1000), np.full(300, 7.25)])
-    df = spark.createDataFrame([(float(v), float(v) * 3) for v in vals] + [(None, None)], "a double, b double")
+    vals = {
+        "skewed": np.concatenate([rng.lognormal(3, 2, 5000), -rng.exponential(5, 1000), np.full(300, 7.25)]),
+        "wide": np.concatenate([10.0 ** rng.uniform(-300, 300, 500), -(10.0 ** rng.uniform(-300, 300, 500))]),
+        "close": np.nextafter(1e9, np.arange(40) % 2 * 2e9),
+        "tiny": np.arange(50) * 5e-324,
+        "many": np.arange(1_200_000) * 0.37,
+    }[kind]
+    if kind == "many":
+        df = spark.range(len(vals)).selectExpr("id * 0.37D as a", "cast(null as double) as b")
+    else:
+        df = spark.createDataFrame([(float(v), None) for v in vals] + [(None, None)], "a double, b double")
     probs = [0.0, 0.01, 0.5, 0.99, 1.0]
-    got = rank_search_quantiles(df, ["a", "b"], probs)
+    got = exact_quantiles(df, ["a", "b"], probs)
+    ordered = np.sort(vals)
     for q in probs:
-        assert got[("a", q)] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12)
-        assert got[("b", q)] == pytest.approx(float(np.quantile(vals * 3, q)), rel=1e-12)
-    assert exact_quantiles(df, ["a"], [0.5])[("a", 0.5)] == pytest.approx(float(np.quantile(vals, 0.5)), rel=1e-12)
+        at = (len(vals) - 1) * q
+        low, high = ordered[int(at)], ordered[min(int(at) + 1, len(vals) - 1)]
+        assert got[("a", q)] == pytest.approx(low + (at - int(at)) * (high - low), rel=1e-9, abs=0)
+        assert got[("b", q)] is None

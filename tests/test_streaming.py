@@ -47,11 +47,11 @@ def landing(spark, odd_dir):
 def test_order_ingest_equals_current_lines(spark, landing):
     lines, folder = landing
     out = tempfile.mkdtemp(prefix="leadlane-stream-")
-    stream = landing_stream(spark, folder, "lines-*.parquet", max_files=1)
+    stream = landing_stream(spark, folder, max_files=1)
     got = run_order_ingest(spark, stream, os.path.join(out, "current"), os.path.join(out, "cp"), buckets=4)
     assert _rows(got) == _rows(current_order_lines(lines))
     again = run_order_ingest(
-        spark, landing_stream(spark, folder, "lines-*.parquet", max_files=1),
+        spark, landing_stream(spark, folder, max_files=1),
         os.path.join(out, "current"), os.path.join(out, "cp"), buckets=4,
     )
     assert again.count() == got.count()
@@ -61,7 +61,7 @@ def test_route_stream_retracts_superseded_versions(spark, landing, odd_dir):
     lines, folder = landing
     dims = spark.read.parquet(os.path.join(odd_dir, "assignments.parquet"))
     out = tempfile.mkdtemp(prefix="leadlane-stream-")
-    stream = landing_stream(spark, folder, "lines-*.parquet", max_files=1)
+    stream = landing_stream(spark, folder, max_files=1)
     got = run_route_lead_time(spark, stream, dims, out, os.path.join(out, "cp"))
     cur = assign_factory(with_dates(current_order_lines(lines)), dims)
     ok = cur.where("order_date IS NOT NULL AND ship_date IS NOT NULL AND lead_time_days >= 0")
@@ -87,7 +87,15 @@ def test_upload_stream_equals_batch_parse(spark, odd_dir):
             if f.endswith(".parquet"):
                 os.link(os.path.join(src, f), os.path.join(flat, f"up-{part}.parquet"))
     out = tempfile.mkdtemp(prefix="leadlane-stream-")
-    stream = upload_stream(spark, flat, "up-*.parquet", max_files=1)
+    stream = upload_stream(spark, flat, max_files=1)
     parsed, quarantine = run_upload_ingest(spark, stream, out, os.path.join(out, "cp"), buckets=4)
     assert _rows(parsed) == _rows(upload_lines_parse(uploads))
     assert _rows(quarantine) == _rows(upload_quarantine(uploads))
+
+
+def test_one_file_is_a_table_too(spark, landing):
+    _, folder = landing
+    file = os.path.join(folder, "lines-0.parquet")
+    out = tempfile.mkdtemp(prefix="leadlane-stream-")
+    got = run_order_ingest(spark, landing_stream(spark, file), os.path.join(out, "current"), os.path.join(out, "cp"))
+    assert _rows(got) == _rows(current_order_lines(spark.read.parquet(file).select(*ORDER_LINE_COLUMNS)))
