@@ -8,12 +8,18 @@ prepared columns.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    LinearRegression,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlane.config import LABEL, MODEL_ORDER, Defaults
@@ -62,35 +68,45 @@ def random_forest(
     )
 
 
+def boosted_model(spark: SparkSession, trees: list, learning_rate: float, features_col: str) -> GBTRegressionModel:
+    """An MLlib ensemble that sums the given trees, each scaled by the learning rate."""
+    sc = spark.sparkContext
+    tree_type = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    members = sc._gateway.new_array(tree_type, len(trees))
+    weights = sc._gateway.new_array(sc._jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i] = tree._java_obj
+        weights[i] = float(learning_rate)
+    made = sc._jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, weights)
+    return GBTRegressionModel(made).setFeaturesCol(features_col).setPredictionCol("_boost")
+
+
 def fit_gradient_boosting(train: DataFrame, defaults: Defaults, features_col: str = "features") -> PipelineModel:
     """Boosted depth-limited trees on squared error, starting from the training mean.
 
-    MLlib's booster fits later trees to twice the residual (the gradient of
-    squared error), so half the learning rate gives the usual update. The
-    label is centred on the training mean, which the model adds back.
+    Every round fits one tree to what the trees so far leave unexplained and
+    adds it scaled by the learning rate, the first one included (MLlib's own
+    booster adds its first tree whole). The residuals are computed from the
+    training rows and one ensemble each time, so plans don't grow by the round.
     """
     mean = train.agg(F.avg(LABEL)).first()[0]
-    centre = SQLTransformer(
-        statement=f"SELECT *, `{LABEL}` - CAST({float(mean)!r} AS DOUBLE) AS _centred FROM __THIS__"
-    )
-    gbt = GBTRegressor(
+    tree = DecisionTreeRegressor(
         featuresCol=features_col,
-        labelCol="_centred",
-        predictionCol="_centred_prediction",
-        maxIter=defaults.boosting_rounds,
+        labelCol="_residual",
         maxDepth=defaults.boosting_depth,
-        stepSize=defaults.boosting_learning_rate / 2.0,
-        lossType="squared",
         seed=defaults.seed,
     )
-    fitted = gbt.fit(centre.transform(train))
-    restore = SQLTransformer(
-        statement=(
-            f"SELECT *, _centred_prediction + CAST({float(mean)!r} AS DOUBLE) AS prediction FROM __THIS__"
-        )
+    rows = train.select(features_col, (F.col(LABEL) - F.lit(float(mean))).alias("_residual"))
+    trees = [tree.fit(rows)]
+    while len(trees) < defaults.boosting_rounds:
+        so_far = boosted_model(train.sparkSession, trees, defaults.boosting_learning_rate, features_col)
+        left = F.col("_residual") - F.col("_boost")
+        trees.append(tree.fit(so_far.transform(rows).select(features_col, left.alias("_residual"))))
+    boosted = boosted_model(train.sparkSession, trees, defaults.boosting_learning_rate, features_col)
+    add_mean = SQLTransformer(
+        statement=f"SELECT * EXCEPT (_boost), _boost + CAST({float(mean)!r} AS DOUBLE) AS prediction FROM __THIS__"
     )
-    drop = SQLTransformer(statement="SELECT * EXCEPT (_centred_prediction) FROM __THIS__")
-    return PipelineModel(stages=[fitted, restore, drop])
+    return PipelineModel(stages=[boosted, add_mean])
 
 
 def fit_model(

@@ -95,3 +95,14 @@ def test_kmeans_recovers_separated_groups(spark):
     assert (focus.groupby("product_name").size() == 4).all()
     first = focus[focus.position == 1].set_index("product_name").lead_time_days_mean
     assert all(first[p] == out[out.product_name == p].lead_time_days_mean.max() for p in first.index)
+
+
+def test_first_boosting_round_is_scaled_too(planted):
+    df, _ = planted
+    train = df.where("split = 'train'")
+    model = models.fit_model("gradient_boosting", train, Defaults(boosting_rounds=1))
+    mean = train.agg(F.avg("lead_time_days")).first()[0]
+    step, residual = model.transform(train).agg(
+        F.max(F.abs(F.col("prediction") - mean)), F.max(F.abs(F.col("lead_time_days") - mean))
+    ).first()
+    assert 0 < step <= 0.05 * residual + 1e-9
