@@ -1,9 +1,7 @@
 """Structured Streaming jobs over the landing log and the upload lines.
 
-Tables kept up to date by a stream are Parquet tables partitioned by a hash
-bucket of their key. Each micro-batch rewrites only the buckets it touches
-with dynamic partition overwrite, after merging the batch with the rows
-those buckets hold. The merge rules (latest version per key, one copy per
-distinct row) are idempotent, so a batch replayed after a failure writes
-the same buckets again: no loss and no duplicates.
+Each micro-batch adds a part to a Parquet table that is read merged: the
+latest version of each key, each distinct row once. A part counts once a list
+naming it is written, so a batch repeated after a failure loses nothing and
+adds nothing twice. Parts are merged in levels, not with every batch.
 """

@@ -1,0 +1,108 @@
+"""Parquet tables that micro-batches add to and that readers see merged."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster's file system."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def stream_parquet(reader: DataStreamReader, path: str) -> DataFrame:
+    """Stream a Parquet table stored as one file or as a folder of part files."""
+    spark = SparkSession.active()
+    p, fs = _fs_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        # A stream watches a folder, so a single file is picked by its name.
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
+class MergedTable:
+    """A table made of parts, one for each batch, that ``merge`` reduces to its current rows.
+
+    ``merge`` must give the same rows however the parts are grouped, ordered
+    or repeated, as "latest version of each key" does. A batch writes only its
+    own rows; whenever ``fanout`` parts of one level have come together they are
+    merged into one of the next level, so each row is rewritten only once a level.
+
+    The parts in force are listed by the newest finished folder in ``log``. A
+    batch that stops before its list is written has changed nothing, and its
+    repetition adds nothing twice. One stream writes to a table at a time.
+    Parts replaced in this run are deleted one batch later, so that readers of
+    the list before can finish.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], fanout: int = 8
+    ) -> None:
+        self.spark, self.path, self.merge, self.fanout = spark, path, merge, fanout
+        self._made: set[str] = set()
+        self._replaced: list[str] = []
+
+    def _latest(self) -> tuple[int, list[tuple[str, int]]]:
+        """Number of the newest finished list and its (part, level) rows."""
+        log, fs = _fs_path(self.spark, f"{self.path}/log")
+        names = [s.getPath().getName() for s in fs.listStatus(log)] if fs.exists(log) else []
+        for name in sorted(names, reverse=True):
+            if path_exists(self.spark, f"{self.path}/log/{name}/_SUCCESS"):
+                rows = self.spark.read.parquet(f"{self.path}/log/{name}").collect()
+                return int(name.split("-")[0]), [(r["part"], r["level"]) for r in rows]
+        return 0, []
+
+    def _write(self, rows: DataFrame) -> str:
+        part = f"part-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{part}")
+        self._made.add(part)
+        return part
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/{p}" for p in parts])
+
+    def _publish(self, version: int, parts: list[tuple[str, int]]) -> None:
+        listed = self.spark.createDataFrame(parts, "part string, level int").coalesce(1)
+        listed.write.parquet(f"{self.path}/log/{version:012d}-{uuid.uuid4().hex}")
+
+    def add(self, rows: DataFrame) -> int:
+        """Add a batch and return the table's new version."""
+        version, parts = self._latest()
+        parts.append((self._write(self.merge(rows)), 0))
+        replaced, level = [], 0
+        while len(full := [p for p, n in parts if n == level]) >= self.fanout:
+            merged = self._write(self.merge(self._read(full)))
+            parts = [(p, n) for p, n in parts if n != level] + [(merged, level + 1)]
+            replaced += full
+            level += 1
+        self._publish(version + 1, parts)
+        for part in self._replaced:
+            p, fs = _fs_path(self.spark, f"{self.path}/{part}")
+            fs.delete(p, True)
+        self._replaced = [p for p in replaced if p in self._made]
+        return version + 1
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first batch."""
+        parts = [p for p, _ in self._latest()[1]]
+        return self.merge(self._read(parts)) if parts else None
+
+
+def run_batches(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+):
+    """Start a stream that hands each micro-batch to ``process``; progress is checkpointed."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/state")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from leadlane.config import ORDER_UPLOAD_SCHEMA
-from leadlane.operators.uploads import PARSED_COLUMNS, upload_lines_parse, upload_quarantine
-from leadlane.streaming.buckets import (
-    BUCKET,
-    read_buckets,
-    read_table_without_bucket,
-    remove_own_folder,
-    stream_parquet,
-    upsert_buckets,
-)
+from leadlane.operators.uploads import upload_lines_parse, upload_quarantine
+from leadlane.streaming.merged_table import MergedTable, run_batches, stream_parquet
 
 UPLOAD_COLUMNS = ("upload_id", "file_name", "line_no", "line", "received_at")
-QUARANTINE_COLUMNS = ("upload_id", "file_name", "line_no", "line", "reason")
-
-
-def file_bucket(buckets: int):
-    """All lines of one file share a bucket, so a file is always re-parsed whole."""
-    return lambda df: F.pmod(F.xxhash64(F.col("upload_id")), F.lit(int(buckets))).cast("int")
 
 
 def upload_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -35,82 +21,51 @@ def upload_stream(spark: SparkSession, path: str, max_files: int | None = None)
     return stream_parquet(reader, path).select(*UPLOAD_COLUMNS)
 
 
-def _rewrite(spark: SparkSession, df: DataFrame, table: str, staging: str, bucket_of, touched: list[int]) -> None:
-    remove_own_folder(spark, staging)
-    df.withColumn(BUCKET, bucket_of(df)).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).drop("_b")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
-    remove_own_folder(spark, staging)
+def _each_line_once(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates(["upload_id", "line_no"])
 
 
-def ingest_uploads(
-    stream: DataFrame,
-    landed: str,
-    parsed: str,
-    quarantine: str,
-    checkpoint: str,
-    buckets: int = 16,
-    available_now: bool = True,
-):
-    """Start the stream: land lines once each, then re-parse every touched file.
-
-    Lines of a file may arrive over several batches and a file may land
-    twice; landing keeps one row per (upload_id, line_no), and parsing a
-    touched bucket from its landed lines is idempotent.
-    """
-    bucket_of = file_bucket(buckets)
-    staging_root = os.path.join(checkpoint, "staging")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = [r[0] for r in batch.select(bucket_of(batch).alias("b")).distinct().collect()]
-        if not touched:
-            return
-        upsert_buckets(
-            batch.select(*UPLOAD_COLUMNS),
-            landed,
-            os.path.join(staging_root, f"landed-{batch_id}"),
-            bucket_of,
-            lambda rows: rows.dropDuplicates(["upload_id", "line_no"]),
-        )
-        lines = read_buckets(spark, landed, touched)
-        _rewrite(spark, _with_marker(upload_lines_parse(lines), touched, buckets), parsed,
-                 os.path.join(staging_root, f"parsed-{batch_id}"), _marker_bucket, touched)
-        _rewrite(spark, _with_marker(upload_quarantine(lines), touched, buckets), quarantine,
-                 os.path.join(staging_root, f"quarantine-{batch_id}"), _marker_bucket, touched)
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(checkpoint, "state"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _with_marker(df: DataFrame, touched: list[int], buckets: int) -> DataFrame:
-    """Rows of the outputs plus one empty marker row per touched bucket.
-
-    The marker makes dynamic overwrite replace a bucket even when its files
-    no longer yield any row (for example, once a late header turns every
-    quarantined line into an accepted one).
-    """
-    spark = df.sparkSession
-    rows = df.withColumn("_b", F.pmod(F.xxhash64(F.col("upload_id")), F.lit(int(buckets))).cast("int"))
-    rows = rows.withColumn("_marker", F.lit(False))
-    markers = spark.createDataFrame([(b,) for b in touched], "_b int").withColumn("_marker", F.lit(True))
-    return rows.unionByName(markers, allowMissingColumns=True)
+def _last_parse(rows: DataFrame) -> DataFrame:
+    """The rows of each file's last parse; a file has at most some thousands of lines."""
+    last = F.max("_parse").over(Window.partitionBy("upload_id"))
+    return rows.withColumn("_last", last).where(F.col("_parse") == F.col("_last")).drop("_last")
 
 
-def _marker_bucket(df: DataFrame):
-    return F.col("_b")
+def _parsed(rows: DataFrame, files: DataFrame, number: int) -> DataFrame:
+    """Rows of one parse, with a row of its own for each file, as a file may yield none."""
+    rows = rows.withColumn("_is_file", F.lit(False))
+    marks = files.withColumn("_is_file", F.lit(True))
+    return rows.unionByName(marks, allowMissingColumns=True).withColumn("_parse", F.lit(number).cast("bigint"))
 
 
 def run_upload_ingest(
-    spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, buckets: int = 16
+    spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, fanout: int = 8
 ) -> tuple[DataFrame, DataFrame]:
-    """Process everything available; return the accepted and the quarantined lines."""
-    landed = os.path.join(out_dir, "landed_upload_lines")
-    parsed = os.path.join(out_dir, "upload_lines")
-    quarantine = os.path.join(out_dir, "upload_quarantine")
-    q = ingest_uploads(stream, landed, parsed, quarantine, checkpoint, buckets)
-    q.awaitTermination()
-    p = read_table_without_bucket(spark, parsed).where(~F.col("_marker")).select(*PARSED_COLUMNS)
-    z = read_table_without_bucket(spark, quarantine).where(~F.col("_marker")).select(*QUARANTINE_COLUMNS)
-    return p, z
+    """Process everything available; return the accepted and the quarantined lines.
+
+    Lines of a file may arrive over several batches and a file may land
+    twice. Each batch therefore parses the files it touches again, from all
+    their landed lines, and that parse replaces the one before.
+    """
+    landed = MergedTable(spark, f"{out_dir}/landed_upload_lines", _each_line_once, fanout)
+    outputs = {
+        parse: MergedTable(spark, f"{out_dir}/{name}", _last_parse, fanout)
+        for name, parse in (("upload_lines", upload_lines_parse), ("upload_quarantine", upload_quarantine))
+    }
+
+    def process(batch: DataFrame, _: int) -> None:
+        number = landed.add(batch)
+        files = batch.select("upload_id").distinct()
+        lines = landed.read().join(files, "upload_id", "left_semi")
+        for parse, table in outputs.items():
+            table.add(_parsed(parse(lines), files, number))
+
+    run_batches(stream, process, checkpoint).awaitTermination()
+    results = []
+    for parse, table in outputs.items():
+        rows = table.read()
+        if rows is None:
+            results.append(parse(spark.createDataFrame([], stream.schema)))
+        else:
+            results.append(rows.where(~F.col("_is_file")).drop("_is_file", "_parse"))
+    return results[0], results[1]
