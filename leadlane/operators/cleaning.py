@@ -17,6 +17,13 @@ from leadlane.config import CLIPPED, MEASURES, ORDER_LINE_COLUMNS, UNKNOWN_FACTO
 from leadlane.functions.parsing import parse_day_first_date, parse_plain_decimal
 from leadlane.operators.quantiles import exact_quantiles
 
+# Text columns of an export, and the texts that stand for a missing value in them.
+EXPORT_TEXTS = ("ship_mode", "division", "region", "product_id", "product_name")
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 PREPARED_COLUMNS = ORDER_LINE_COLUMNS + (
     "lead_time_days",
     "profit_margin",
@@ -149,45 +156,54 @@ def bounds_long(wide: DataFrame) -> DataFrame:
 
 
 def clamp(complete: DataFrame, wide_bounds: DataFrame) -> DataFrame:
-    """Clamp each clipped column into its own bounds; drops no row, creates no null.
+    """Clamp each clipped column into its own bounds; drops no row, creates and fills no null.
 
     The bounds are one row, so the cross join is a broadcast of one row.
     """
     b = wide_bounds.drop("rows")
     joined = complete.crossJoin(F.broadcast(b))
     clamped = joined.withColumns(
-        {c: F.least(F.greatest(F.col(c), F.col(f"lo_{c}")), F.col(f"hi_{c}")) for c in CLIPPED}
+        {
+            c: F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.col(f"lo_{c}")), F.col(f"hi_{c}")))
+            for c in CLIPPED
+        }
     )
     return clamped.drop(*[f"lo_{c}" for c in CLIPPED], *[f"hi_{c}" for c in CLIPPED])
 
 
+def prepare_lines(lines: DataFrame, assignments: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Complete lines clamped into the given bounds, without those of negative lead time; all columns kept."""
+    return clamp(complete_lines(lines, assignments), bounds).where(F.col("lead_time_days") >= 0)
+
+
 def prepare_orders(
-    current: DataFrame,
-    assignments: DataFrame,
-    lower: float = 0.01,
-    upper: float = 0.99,
-    approximate_bounds: bool = False,
+    current: DataFrame, assignments: DataFrame, lower: float = 0.01, upper: float = 0.99, bounds: DataFrame | None = None
 ) -> DataFrame:
     """The prepared order-line table every model and report reads.
 
-    The bounds come from every complete line, before any split or filter.
-    With approximate_bounds the clip bounds use bounded-memory sketches.
+    The bounds come from every complete line, before any split or filter;
+    pass them if they are known already.
     """
-    complete = complete_lines(current, assignments)
-    bounds = (
-        clip_bounds_wide_approx(complete, lower, upper)
-        if approximate_bounds
-        else complete_bounds(current, lower, upper)
-    )
-    return (
-        clamp(complete, bounds)
-        .where(F.col("lead_time_days") >= 0)
-        .select(*PREPARED_COLUMNS)
-    )
+    if bounds is None:
+        bounds = complete_bounds(current, lower, upper)
+    return prepare_lines(current, assignments, bounds).select(*PREPARED_COLUMNS)
+
+
+def prepare_export(lines: DataFrame, assignments: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+    """Order lines of an exported CSV as prepared lines, with the columns that the export has.
+
+    The export writes missing texts as one of several tokens, which become
+    null; the bounds come from these lines alone, and every line is kept,
+    whether or not its row_id repeats.
+    """
+    texts = {c: F.when(~F.col(c).isin(*MISSING_TEXTS), F.col(c)) for c in EXPORT_TEXTS}
+    cleaned = lines.withColumns(texts)
+    derived = PREPARED_COLUMNS[len(ORDER_LINE_COLUMNS) :]
+    return prepare_lines(cleaned, assignments, complete_bounds(cleaned, lower, upper)).select(*lines.columns, *derived)
 
 
 def prepare_rejects(
-    current: DataFrame, assignments: DataFrame, lower: float = 0.01, upper: float = 0.99
+    current: DataFrame, assignments: DataFrame, lower: float = 0.01, upper: float = 0.99, bounds: DataFrame | None = None
 ) -> DataFrame:
     """Current lines the prepared table drops, each with the first rule that drops it."""
     parsed = with_measures(with_dates(current))
@@ -201,8 +217,10 @@ def prepare_rejects(
         F.when(bad_date, F.lit("bad_date")).otherwise(F.lit("bad_measure")).alias("reason"),
     )
     complete = complete_lines(current, assignments)
+    if bounds is None:
+        bounds = complete_bounds(current, lower, upper)
     late = (
-        clamp(complete, complete_bounds(current, lower, upper))
+        clamp(complete, bounds)
         .where(F.col("lead_time_days") < 0)
         .select("row_id", "ingested_at", F.lit("negative_lead_time").alias("reason"))
     )

@@ -101,23 +101,12 @@ def selection_stats(prepared: DataFrame, keys: list[str], scale_days: float = 10
     return stats.withColumn("scenario_confidence", confidence_from_sigma(F.col("sigma"), scale_days))
 
 
-def recommend(
-    prepared: DataFrame,
-    totals: DataFrame,
-    keys: list[str],
-    speed_weight: float = 0.7,
-    top_n: int = 5,
-    risk_penalty: float = 5.0,
-    scale_days: float = 100.0,
-) -> DataFrame:
-    """Top alternative factories per selection by composite score.
+def score_candidates(prepared: DataFrame, totals: DataFrame, keys: list[str], scale_days: float = 100.0) -> DataFrame:
+    """Every alternative factory of every selection with its reduction, profit proxy and risk.
 
     reduction = (cur - rec) / cur * 100 if cur > 0 else 0, proxy = margin x
-    reduction, risk = clamp(1 - confidence + max(0, -proxy) / 100, 0, 1),
-    composite = w x reduction + (1 - w) x proxy - penalty x risk. Ranked on
-    the composite rounded to 9 decimals, descending, ties by factory name.
+    reduction, risk = clamp(1 - confidence + max(0, -proxy) / 100, 0, 1).
     """
-    keys = list(keys)
     preds = totals.groupBy(*keys, "candidate_factory").agg(
         (F.sum("prediction_sum") / F.sum("lines")).alias("mean_prediction")
     )
@@ -145,21 +134,29 @@ def recommend(
         - F.col("scenario_confidence")
         + F.greatest(F.lit(0.0), -F.col("profit_impact_proxy")) / F.lit(100.0)
     )
-    scored = scored.withColumn("risk_score", F.least(F.greatest(risk, F.lit(0.0)), F.lit(1.0)))
-    w = float(speed_weight)
+    return scored.withColumn("risk_score", F.least(F.greatest(risk, F.lit(0.0)), F.lit(1.0)))
+
+
+def rank_candidates(
+    scored: DataFrame, group: list[str], weight: Column, top_n: Column, risk_penalty: float, ids: tuple[str, ...] = ()
+) -> DataFrame:
+    """The ``top_n`` best candidates of each group by composite score, after the ``ids`` columns.
+
+    composite = w x reduction + (1 - w) x proxy - penalty x risk. Ranked on
+    the composite rounded to 9 decimals, descending, ties by factory name.
+    """
     scored = scored.withColumn(
         "composite_score",
-        F.lit(w) * F.col("lead_time_reduction_pct")
-        + F.lit(1.0 - w) * F.col("profit_impact_proxy")
+        weight * F.col("lead_time_reduction_pct")
+        + (F.lit(1.0) - weight) * F.col("profit_impact_proxy")
         - F.lit(float(risk_penalty)) * F.col("risk_score"),
     )
-    order = Window.partitionBy(*keys).orderBy(
+    order = Window.partitionBy(*group).orderBy(
         F.round("composite_score", 9).desc(), F.col("candidate_factory").asc()
     )
-    ranked = scored.withColumn("rank", F.row_number().over(order).cast("int")).where(
-        F.col("rank") <= int(top_n)
-    )
+    ranked = scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n)
     return ranked.select(
+        *ids,
         "product_name",
         "region",
         "ship_mode",
@@ -176,6 +173,20 @@ def recommend(
     )
 
 
+def recommend(
+    prepared: DataFrame,
+    totals: DataFrame,
+    keys: list[str],
+    speed_weight: float = 0.7,
+    top_n: int = 5,
+    risk_penalty: float = 5.0,
+    scale_days: float = 100.0,
+) -> DataFrame:
+    """Top alternative factories per selection by composite score."""
+    scored = score_candidates(prepared, totals, list(keys), scale_days)
+    return rank_candidates(scored, list(keys), F.lit(float(speed_weight)), F.lit(int(top_n)), risk_penalty)
+
+
 def recommend_for_selection(
     prepared: DataFrame,
     totals: DataFrame,

@@ -1,18 +1,21 @@
 """Job entry points: each takes a session and a data folder and returns a DataFrame.
 
 The data folder holds the input tables as Parquet (order_lines,
-order_uploads, ship_sites, factories, assignments). Stage outputs that
+order_uploads, ship_sites, factories, assignments; for planning also
+factory_capacity, scenario_requests, recommendation_log). Stage outputs that
 several jobs share are materialised once per run by the workspace.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlane.operators import cleaning, current, dimensions, geo, profile, routes
+from leadlane.operators import cleaning, current, dimensions, geo, planning, profile, routes
 from leadlane.plans.workspace import workspace_for
-from leadlane.sources.tables import table_path
+from leadlane.sources.tables import table_path, write_table
 
 # The product, region and ship mode of the interactive selection example.
 EXAMPLE_PRODUCT = "Cocoa Crunch Bar"
@@ -78,9 +81,7 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 1st and 99th percentile bounds of lead time and the measures."""
-    ws = _ws(spark, data_dir)
-    d = ws.defaults
-    return cleaning.bounds_long(cleaning.complete_bounds(ws.current_lines, d.clip_lower, d.clip_upper))
+    return cleaning.bounds_long(_ws(spark, data_dir).clip_bounds)
 
 
 def clip_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +94,7 @@ def clip_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete lines with lead time and measures clamped into their bounds."""
-    d = _ws(spark, data_dir).defaults
-    complete = _complete(spark, data_dir)
-    bounds = cleaning.complete_bounds(_ws(spark, data_dir).current_lines, d.clip_lower, d.clip_upper)
-    clamped = cleaning.clamp(complete, bounds)
+    clamped = cleaning.clamp(_complete(spark, data_dir), _ws(spark, data_dir).clip_bounds)
     return clamped.select(
         "row_id", "ingested_at", "lead_time_days", "sales", "units", "gross_profit", "cost"
     )
@@ -409,6 +407,51 @@ def recommendations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_text(spark, path)
 
 
+# Planning -----------------------------------------------------------------------------
+
+
+def answer_scenario_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for every saved planner request, from models trained once."""
+    ws = _ws(spark, data_dir)
+    d = ws.defaults
+    return planning.answer_requests(
+        ws.table("scenario_requests"), ws.prepared, ws.scenario_totals,
+        d.speed_weight, d.top_n, d.risk_penalty, d.confidence_scale_days,
+    )
+
+
+def factory_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each factory's load after all best moves against its capacity; also writes the flagged moves."""
+    ws = _ws(spark, data_dir)
+    capacity = ws.table("factory_capacity")
+    moves = write_table(
+        planning.factory_moves(ws.prepared, ws.recommendations(), capacity), ws.path(f"factory_moves/{uuid.uuid4().hex}")
+    )
+    return planning.factory_capacity_check(moves, ws.table("factories"), capacity)
+
+
+def recommendation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's best move against the one that the previous run published."""
+    ws = _ws(spark, data_dir)
+    return planning.recommendation_drift(ws.recommendations(), ws.table("recommendation_log"))
+
+
+def ship_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected ship dates of lines that have no readable one."""
+    ws = _ws(spark, data_dir)
+    return planning.ship_date_forecast(ws.current_lines, ws.table("assignments"), ws.clip_bounds, ws.champion_model)
+
+
+def prepare_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV files, taken as one export, as prepared lines."""
+    ws = _ws(spark, data_dir)
+    d = ws.defaults
+    return ws.write(
+        lambda: cleaning.prepare_export(ws.upload_parsed, ws.table("assignments"), d.clip_lower, d.clip_upper).drop(
+            "received_at"
+        ),
+        "prepared_exports",
+    )
 
 
 # Route clusters -----------------------------------------------------------------------

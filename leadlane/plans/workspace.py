@@ -13,6 +13,7 @@ import hashlib
 import os
 import threading
 import uuid
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,22 +63,30 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
         h.update(f"{name}:{sorted(states)}".encode())
     h.update(_source_digest().encode())
     return h.hexdigest()[:16]
-_WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
+
+
+# Parameters that only the ranking of candidates reads; another value reuses every stage before it.
+SCORING = ("speed_weight", "top_n", "risk_penalty", "confidence_scale_days", "high_risk_threshold")
+_WORKSPACES: dict[tuple[str, str, Defaults], "Workspace"] = {}
+
+
+def _digest(values: list) -> str:
+    return hashlib.sha1(repr(values).encode()).hexdigest()[:8]
 
 
 def workspace_for(spark: SparkSession, data_dir: str, defaults: Defaults | None = None) -> "Workspace":
     """The workspace for one data folder, created on first use.
 
     Its folder is named by a fingerprint of the inputs, the library code,
-    the parameters and the optional run label (spark.leadlane.run), and it
-    resumes: a stage finished by an earlier run over
+    the parameters up to the models and the optional run label
+    (spark.leadlane.run), and it resumes: a stage finished by an earlier run over
     the same inputs and code is read, not recomputed.
     """
     d = defaults or Defaults()
     label = spark.conf.get(RUN_LABEL_CONF, "") or ""
-    params = hashlib.sha1((repr(d) + label).encode()).hexdigest()[:8]
+    params = _digest([label, *[(k, v) for k, v in asdict(d).items() if k not in SCORING]])
     tag = input_fingerprint(spark, data_dir) + "-" + params
-    key = (spark.sparkContext.applicationId, tag)
+    key = (spark.sparkContext.applicationId, tag, d)
     with _LOCK:
         if key not in _WORKSPACES:
             out_dir = os.path.join(shared_dir(spark), "leadlane", "stages", tag)
@@ -149,13 +158,20 @@ class Workspace:
 
         return self.write(lambda: current_order_lines(self.table("order_lines")), "current_order_lines")
 
+    @cached_property
+    def clip_bounds(self) -> DataFrame:
+        """One row of exact clip bounds, found once for all jobs that clamp."""
+        from leadlane.operators.cleaning import complete_bounds
+
+        d = self.defaults
+        return self.write(lambda: complete_bounds(self.current_lines, d.clip_lower, d.clip_upper), "clip_bounds")
+
     @cached_property
     def prepared(self) -> DataFrame:
         from leadlane.operators.cleaning import prepare_orders
 
-        d = self.defaults
         return self.write(
-            lambda: prepare_orders(self.current_lines, self.table("assignments"), d.clip_lower, d.clip_upper),
+            lambda: prepare_orders(self.current_lines, self.table("assignments"), bounds=self.clip_bounds),
             "prepared_orders",
         )
 
@@ -163,9 +179,8 @@ class Workspace:
     def rejects(self) -> DataFrame:
         from leadlane.operators.cleaning import prepare_rejects
 
-        d = self.defaults
         return self.write(
-            lambda: prepare_rejects(self.current_lines, self.table("assignments"), d.clip_lower, d.clip_upper),
+            lambda: prepare_rejects(self.current_lines, self.table("assignments"), bounds=self.clip_bounds),
             "prepare_rejects",
         )
 
@@ -296,7 +311,8 @@ class Workspace:
                     d.confidence_scale_days,
                 )
 
-            cache[grain] = self.write(build, "recommendations/" + "__".join(grain))
+            scoring = _digest([getattr(d, name) for name in SCORING])
+            cache[grain] = self.write(build, f"recommendations/{'__'.join(grain)}/{scoring}")
         return cache[grain]
 
     @cached_property

@@ -34,12 +34,15 @@ def test_dimensions_reject_duplicates_nulls_and_dangling_factories(spark):
 def test_refresh_resumes_to_the_same_report(spark, sf0001):
     run = tempfile.mkdtemp(prefix="leadlane-refresh-")
     first = sorted((tuple(r) for r in nightly_refresh(spark, sf0001, run).collect()), key=str)
+    (inputs,) = os.listdir(run)
+    stages = os.path.join(run, inputs)
     for stage in ("merged_order_lines", "upload_quarantine", "prepared_orders", "prepare_rejects", "leaderboard",
                   "route_clusters", "recommendation_report"):
-        assert os.path.exists(os.path.join(run, stage, "_SUCCESS")), stage
+        assert os.path.exists(os.path.join(stages, stage, "_SUCCESS")), stage
     for grain in ("product_name", "product_name__region", "product_name__ship_mode", "product_name__region__ship_mode"):
-        assert os.path.exists(os.path.join(run, "recommendations", grain, "_SUCCESS")), grain
-    csvs = [f for f in os.listdir(os.path.join(run, "recommendation_report_csv")) if f.endswith(".csv")]
+        (scoring,) = os.listdir(os.path.join(stages, "recommendations", grain))
+        assert os.path.exists(os.path.join(stages, "recommendations", grain, scoring, "_SUCCESS")), grain
+    csvs = [f for f in os.listdir(os.path.join(stages, "recommendation_report_csv")) if f.endswith(".csv")]
     assert len(csvs) == 1
     again = sorted((tuple(r) for r in nightly_refresh(spark, sf0001, run).collect()), key=str)
     assert again == first and len(first) > 0

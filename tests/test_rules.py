@@ -56,6 +56,8 @@ def test_dirty_csv_is_prepared_in_order(spark, tmp_path):
     assert [r.order_month for r in out] == [1, 4, 2]
     assert [r.order_day_of_week for r in out] == [0, 2, 2]
     assert [r.factory for r in out] == ["plant_a", "plant_b", "Unknown"]
+    export = cleaning.prepare_export(raw, dims).orderBy("row_id")
+    assert [r.asDict() for r in export.collect()] == [{c: r[c] for c in export.columns} for r in out]
     rejects = {r.row_id: r.reason for r in cleaning.prepare_rejects(lines, dims).collect()}
     assert rejects == {3: "bad_date", 4: "bad_measure", 5: "negative_lead_time"}
 
