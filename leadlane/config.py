@@ -128,3 +128,6 @@ class Defaults:
     boosting_rounds: int = 120
     boosting_depth: int = 2
     boosting_learning_rate: float = 0.05
+    # Models fitted side by side, and megabytes of split statistics that each task of the forest may hold.
+    parallel_fits: int = 3
+    tree_buffer_mb: int = 64

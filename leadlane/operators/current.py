@@ -17,7 +17,7 @@ from leadlane.config import ORDER_LINE_COLUMNS
 def current_order_lines(lines: DataFrame) -> DataFrame:
     """The latest version of every order line, all columns as stored.
 
-    Per row_id this is one hash aggregate of max_by(row, ingested_at): the
+    Per row_id this is one aggregate of max_by(row, ingested_at): the
     partial aggregate keeps one row per key and partition before the shuffle,
     so a row_id re-sent a million times costs one row of shuffle per task.
     Rows without a row_id are de-duplicated on all columns, which spreads
@@ -37,14 +37,14 @@ def current_order_lines(lines: DataFrame) -> DataFrame:
 def order_line_versions(lines: DataFrame) -> DataFrame:
     """Per row_id landing more than once: copies, distinct versions, first and last landing.
 
-    Two aggregations: the first collapses exact copies into one row with a
-    count (map-side), the second summarises the few versions of each row_id.
+    A version is told by its landing time, so only three columns are read. The
+    first aggregation collapses exact copies into one row with a count
+    (map-side), the second summarises the few versions of each row_id.
     changed_ship_date counts null as a value of its own.
     """
-    cols = list(ORDER_LINE_COLUMNS)
     versions = (
         lines.where(F.col("row_id").isNotNull())
-        .groupBy(*cols)
+        .groupBy("row_id", "ingested_at", "ship_date")
         .agg(F.count(F.lit(1)).alias("landed"))
     )
     ship_values = F.count("ship_date")

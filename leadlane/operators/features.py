@@ -167,27 +167,28 @@ def feature_pipeline(stats: FeatureStats, schema_source: DataFrame, output_col:
             f"({expr} - CAST({float(mean)!r} AS DOUBLE)) / CAST({float(scale)!r} AS DOUBLE) AS `_z_{c}`"
         )
     sql = SQLTransformer(statement="SELECT " + ", ".join(select) + " FROM __THIS__")
+    encoded_features = [c for c in CATEGORICAL_FEATURES if stats.vocab[c]]  # without values there are no slots
     indexers = [
         StringIndexerModel.from_labels(
-            [LABEL_PREFIX + v for v in stats.vocab[c]] or [LABEL_PREFIX], inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep"
+            [LABEL_PREFIX + v for v in stats.vocab[c]], inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep"
         )
-        for c in CATEGORICAL_FEATURES
+        for c in encoded_features
     ]
     encoder = OneHotEncoder(
-        inputCols=[f"_i_{c}" for c in CATEGORICAL_FEATURES],
-        outputCols=[f"_v_{c}" for c in CATEGORICAL_FEATURES],
+        inputCols=[f"_i_{c}" for c in encoded_features],
+        outputCols=[f"_v_{c}" for c in encoded_features],
         dropLast=True,
         handleInvalid="error",
     )
     assembler = VectorAssembler(
-        inputCols=[f"_v_{c}" for c in CATEGORICAL_FEATURES] + [f"_z_{c}" for c in NUMERIC_FEATURES],
+        inputCols=[f"_v_{c}" for c in encoded_features] + [f"_z_{c}" for c in NUMERIC_FEATURES],
         outputCol=output_col,
         handleInvalid="keep",
     )
     temporary = (
         [f"`_f_{c}`" for c in CATEGORICAL_FEATURES]
-        + [f"`_i_{c}`" for c in CATEGORICAL_FEATURES]
-        + [f"`_v_{c}`" for c in CATEGORICAL_FEATURES]
+        + [f"`_i_{c}`" for c in encoded_features]
+        + [f"`_v_{c}`" for c in encoded_features]
         + [f"`_z_{c}`" for c in NUMERIC_FEATURES]
     )
     cleanup = SQLTransformer(

@@ -44,13 +44,11 @@ def linear_regression(features_col: str = "features") -> LinearRegression:
     )
 
 
-def random_forest(
-    defaults: Defaults, features_col: str = "features", max_memory_mb: int = 256
-) -> RandomForestRegressor:
+def random_forest(defaults: Defaults, features_col: str = "features") -> RandomForestRegressor:
     """Bootstrap forest of regression trees, every feature tried at every split.
 
-    max_memory_mb bounds the split statistics each task aggregates per pass;
-    every concurrent task holds such a buffer.
+    tree_buffer_mb bounds the split statistics each task aggregates per pass.
+    Every concurrent task holds such a buffer; a larger one saves passes.
     """
     return RandomForestRegressor(
         featuresCol=features_col,
@@ -64,7 +62,7 @@ def random_forest(
         bootstrap=True,
         seed=defaults.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=int(max_memory_mb),
+        maxMemoryInMB=defaults.tree_buffer_mb,
     )
 
 
@@ -109,14 +107,12 @@ def fit_gradient_boosting(train: DataFrame, defaults: Defaults, features_col: st
     return PipelineModel(stages=[boosted, add_mean])
 
 
-def fit_model(
-    name: str, train: DataFrame, defaults: Defaults, features_col: str = "features", max_memory_mb: int = 256
-) -> PipelineModel:
+def fit_model(name: str, train: DataFrame, defaults: Defaults, features_col: str = "features") -> PipelineModel:
     """Fit one of the three named models on featurised training rows."""
     if name == "linear_regression":
         return PipelineModel(stages=[linear_regression(features_col).fit(train)])
     if name == "random_forest":
-        return PipelineModel(stages=[random_forest(defaults, features_col, max_memory_mb).fit(train)])
+        return PipelineModel(stages=[random_forest(defaults, features_col).fit(train)])
     if name == "gradient_boosting":
         return fit_gradient_boosting(train, defaults, features_col)
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_ORDER}")

@@ -161,7 +161,7 @@ def unassigned_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead-time and measure statistics of every route."""
-    return routes.route_summary(_ws(spark, data_dir).prepared)
+    return _ws(spark, data_dir).route_summary
 
 
 def route_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +286,11 @@ def lead_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lead_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the champion's kind of model on each year, learned from the years before it."""
+    return _ws(spark, data_dir).backtest
+
+
 # Scenarios and recommendations ----------------------------------------------------
 
 
@@ -430,6 +435,14 @@ def factory_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.factory_capacity_check(moves, ws.table("factories"), capacity)
 
 
+def reassignment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products move to which factory if no factory may exceed its capacity."""
+    ws = _ws(spark, data_dir)
+    return planning.reassignment_plan(
+        ws.recommendations(), routes.route_baseline(ws.prepared), ws.table("factory_capacity")
+    )
+
+
 def recommendation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best move against the one that the previous run published."""
     ws = _ws(spark, data_dir)

@@ -18,7 +18,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlane.config import Defaults
+from leadlane.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, Defaults
 from leadlane.session import shared_dir
 from leadlane.sources.tables import read_order_lines, read_table, write_table
 
@@ -188,7 +188,10 @@ class Workspace:
     def split(self) -> DataFrame:
         from leadlane.operators.split import time_split
 
-        return self.write(lambda: time_split(self.prepared, self.defaults.train_ratio), "split_orders")
+        columns = ("row_id", "ingested_at", "order_date", LABEL, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "split")
+        return self.write(
+            lambda: time_split(self.prepared, self.defaults.train_ratio).select(*columns), "split_orders"
+        )
 
     @cached_property
     def feature_stats(self):
@@ -208,8 +211,13 @@ class Workspace:
 
     @cached_property
     def featurized(self) -> DataFrame:
-        """Every prepared line with its split label and feature vector."""
-        return self.write(lambda: self.feature_model.transform(self.split), "featurized_orders")
+        """Key, split, lead time and feature vector of every prepared line."""
+        return self.write(
+            lambda: self.feature_model.transform(self.split).select(
+                "row_id", "ingested_at", "split", LABEL, "features"
+            ),
+            "featurized_orders",
+        )
 
     @cached_property
     def suite(self):
@@ -240,21 +248,14 @@ class Workspace:
             if self.resume and self._finished(f"models/{name}/metadata"):
                 model = PipelineModel.load(self.path(f"models/{name}"))
             else:
-                model = self.save_model(
-                    fit_model(name, train, self.defaults, max_memory_mb=tree_buffer_mb), f"models/{name}"
-                )
+                model = self.save_model(fit_model(name, train, self.defaults), f"models/{name}")
             return name, model, regression_metrics(model.transform(test), name).first().asDict()
 
         # The three fits are independent Spark jobs; running them side by side
         # lets the boosting rounds, which are short sequential jobs, overlap
-        # with the forest's heavier passes. A small driver heap fits them in turn.
-        heap = self.spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        workers = len(MODEL_ORDER) if heap >= 4 * 1024**3 else 1
-        # In local mode the tasks share this heap; keep their tree buffers inside it.
-        local = self.spark.sparkContext.master.startswith("local")
-        tree_buffer_mb = max(16, min(256, heap // (1024**2) // (4 * max(1, cores)))) if local else 256
+        # with the forest's heavier passes.
         try:
-            with ThreadPoolExecutor(max_workers=workers) as pool:
+            with ThreadPoolExecutor(max_workers=self.defaults.parallel_fits) as pool:
                 results = list(pool.map(fit_and_score, MODEL_ORDER))
         finally:
             train.unpersist()
@@ -315,14 +316,28 @@ class Workspace:
             cache[grain] = self.write(build, f"recommendations/{'__'.join(grain)}/{scoring}")
         return cache[grain]
 
+    @cached_property
+    def backtest(self) -> DataFrame:
+        """How well the champion's kind of model predicts each year from those before it."""
+        from leadlane.operators.backtest import lead_time_backtest
+
+        return self.write(
+            lambda: lead_time_backtest(self.prepared, self.suite.champion, self.defaults), "lead_time_backtest"
+        )
+
+    @cached_property
+    def route_summary(self) -> DataFrame:
+        from leadlane.operators.routes import route_summary
+
+        return self.write(lambda: route_summary(self.prepared), "route_summary")
+
     @cached_property
     def route_clusters(self) -> DataFrame:
         from leadlane.operators.clusters import route_clusters
-        from leadlane.operators.routes import route_summary
 
         d = self.defaults
         return self.write(
-            lambda: route_clusters(route_summary(self.prepared), d.n_clusters, d.cluster_starts, d.seed),
+            lambda: route_clusters(self.route_summary, d.n_clusters, d.cluster_starts, d.seed),
             "route_clusters",
         )
 
