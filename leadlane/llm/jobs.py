@@ -14,12 +14,15 @@ from leadlane.llm import (
     decontamination,
     language_id,
     line_dedup,
+    outlier_rules,
     page_text,
     perspectives,
     sharding,
     simhash_dedup,
     source_mix,
+    vector_codes,
 )
+from leadlane.llm.common import scratch_table
 from leadlane.sources.tables import read_table
 
 SHARDS = {"regions": 2, "racks": 4, "shards": 5}
@@ -63,7 +66,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mixed = source_mix.mix_sources(docs, cyclic_weights(docs))
     return mixed.select(
-        "doc_id", "size", "source", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate"
+        "doc_id", "size", "source_size", "source", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate"
     )
 
 
@@ -106,6 +109,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, what it loses, and what its label's embeddings lose together."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    digest = F.lit(codebooks.digest if codebooks else None).cast("string")
+    coded = scratch_table(coded.withColumn("code", F.array_join(digits, "")), "codes")
+    return vector_codes.add_group_error(coded, "label").select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"), "label"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it is usual for its language and source."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = outlier_rules.add_statistics(docs).select("doc_id", "lang", "source", *outlier_rules.STATISTICS)
+    return outlier_rules.judge_documents(counted).drop("lang", "source")
+
+
 # Stages of the corpus pipeline: each takes the documents that the stage before kept.
 
 

@@ -59,10 +59,12 @@ def balance_rates(cells: DataFrame, targets: dict[str, DataFrame], steps: int =
     ``cells`` has the summed ``tokens`` of each combination of the grouping
     columns; ``targets`` has, per grouping column, a table (column, target).
     Each Newton step solves the dual in the multipliers of one grouping
-    column, whose Hessian is diagonal: the step is 1 - target / tokens now. It
-    starts from the multiplier 0, that is one copy of each document. Steps go
-    on until every group is within TOLERANCE of its target, or ``steps`` are
-    done, as groupings that contradict each other have no solution.
+    column. There the logarithm of a group's tokens is linear in the group's
+    multiplier, so the step is the logarithm of target over tokens now,
+    however far the target is. It starts from the multiplier 0, that is one
+    copy of each document. Steps go on until every group is within TOLERANCE
+    of its target. Groupings that contradict each other have no solution;
+    after ``steps`` rounds over all columns that raises an error.
 
     Returns ``cells`` with ``rate``; a group with target 0 gets rate 0, and
     one without tokens or target keeps its rate.
@@ -76,7 +78,7 @@ def balance_rates(cells: DataFrame, targets: dict[str, DataFrame], steps: int =
             step = sums.join(goal, F.col(column).eqNullSafe(F.col("_group"))).select(
                 "_group",
                 F.when(F.col("_target") <= 0, F.lit(float("-inf")))
-                .when(F.col("_now") > 0, F.col("_target") / F.col("_now") - 1)
+                .when(F.col("_now") > 0, F.log(F.col("_target") / F.col("_now")))
                 .otherwise(0.0)
                 .alias("_step"),
             )
@@ -90,6 +92,8 @@ def balance_rates(cells: DataFrame, targets: dict[str, DataFrame], steps: int =
             worst = max(worst, off or 0.0)
         if worst < TOLERANCE:
             break
+    else:
+        raise ValueError(f"no rates meet all targets: after {steps} rounds a group is still {worst:.2g} off, in logarithm")
     return now.withColumn("rate", F.exp("_log")).drop("_log")
 
 
@@ -129,23 +133,27 @@ def round_to_copies(docs: DataFrame, most: int = MAX_COPIES) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, text: str = "text", most: int = MAX_COPIES) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, target, rate, copies.
+    """How often the mix takes each document: doc_id, source, size, source_size, target, rate, copies.
 
     The mix is as large as all documents together, shared among the sources by
     ``weights (source, weight)``, and takes no document more than ``most``
     times. A null source is a source of its own, a null text has size 0 and
     costs nothing, so it is taken as often as its source's rate says, rounded.
-    An empty table gives no rows.
+    Every source needs a positive weight, or an error names one that has
+    none. An empty table gives no rows.
     """
     sizes = scratch_table(docs.select("doc_id", "source", word_count(text).alias("size")), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("tokens"), F.count("*").alias("docs"))
     weighed = weights.select(F.col("source").alias("_source"), "weight")
-    totals = totals.join(weighed, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    totals = totals.join(weighed, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     totals = scratch_table(totals, "sources")
+    unweighed = totals.where(~F.coalesce(F.col("weight") > 0, F.lit(False))).first()
+    if unweighed:
+        raise ValueError(f"source {unweighed['source']!r} has no positive weight")
     everything = totals.agg(F.sum("tokens")).first()[0] or 0
     targets = scratch_table(capped_targets(totals, everything, most), "targets")
     rates = balance_rates(targets, {"source": targets.select("source", "target")})
-    rates = rates.select(F.col("source").alias("_source"), "target", F.least("rate", F.lit(float(most))).alias("rate"), "docs")
+    rates = rates.select(F.col("source").alias("_source"), F.col("tokens").alias("source_size"), "target", F.least("rate", F.lit(float(most))).alias("rate"), "docs")
     rated = sizes.join(rates, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     return round_to_copies(rated, most)
 

@@ -67,3 +67,19 @@ def test_mix_meets_its_targets(spark):
     applied = Counter(r.doc_id for r in sm.apply_mix(docs.where("doc_id < 900"), mixed).collect())
     assert applied == +copies
     assert sm.mix_sources(docs.limit(0), weights).count() == 0
+
+
+def test_far_targets_are_met_and_contradictory_ones_refused(spark):
+    cells = spark.createDataFrame([("a", "x", 10.0), ("b", "x", 20.0)], "source string, lang string, tokens double")
+    far = spark.createDataFrame([("a", 10000.0), ("b", 0.002)], "source string, target double")
+    found = {r.source: r.tokens * r.rate for r in sm.balance_rates(cells, {"source": far}).collect()}
+    assert found == pytest.approx({"a": 10000.0, "b": 0.002})
+    less = spark.createDataFrame([("x", 5.0)], "lang string, target double")
+    with pytest.raises(ValueError, match="no rates"):
+        sm.balance_rates(cells, {"source": far, "lang": less}, steps=3)
+
+
+def test_a_source_without_weight_is_an_error(spark):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, "three", "b")], "doc_id long, text string, source string")
+    with pytest.raises(ValueError, match="'b' has no positive weight"):
+        sm.mix_sources(docs, spark.createDataFrame([("a", 1)], "source string, weight int"))
