@@ -42,6 +42,8 @@ TRIAL_STEPS = 2
 MAX_STEPS = 20
 # Steps end once no group's log determinant falls by more.
 SHRINKING = 0.01
+# A group's documents are joined with its estimate in so many parts, as one group may hold a large share of all.
+SALTS = 32
 # Squared distances are ranked in steps of 1/32 of their logarithm.
 DISTANCE_STEPS = 32
 # Median squared distance of normally distributed points with five coordinates.
@@ -192,10 +194,16 @@ def _first_estimates(points: DataFrame) -> DataFrame:
     return middle.unionByName(_estimate(whole, ["group", "start"]).withColumn("size", F.lit(float("inf"))))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with what ``groups`` says of their group; no task of the join gets all rows of a large one."""
+    dealt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(dealt, ["group", "salt"], how)
+
+
 def _ranked(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """Sums of each group's points by step of their distance, with the points before the step and in all."""
     step = F.floor(F.log(F.greatest(_squared_distance(), F.lit(1e-6))) * DISTANCE_STEPS).alias("step")
-    steps = points.join(estimates, "group").groupBy("group", "start", step).agg(*_sums())
+    steps = _join_groups(points, estimates).groupBy("group", "start", step).agg(*_sums())
     whole = Window.partitionBy("group", "start")
     before = whole.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     return steps.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(whole).alias("all"))
@@ -204,7 +212,8 @@ def _ranked(points: DataFrame, estimates: DataFrame) -> DataFrame:
 def compact_estimates(points: DataFrame) -> DataFrame:
     """Centre and scaled inverse covariance of each group's most compact part.
 
-    ``points`` has a column ``group`` and whole-number coordinates x0, x1, ...
+    ``points`` has a column ``group``, whole-number coordinates x0, x1, ...
+    and ``salt``, which deals each group into SALTS parts, numbered from 0.
     Each step is one aggregate that returns a few hundred rows per group; no
     group's points come together in one task. The estimates are scaled so
     that the median distance is that of normally distributed points.
@@ -247,6 +256,7 @@ def judge_documents(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
         fails_limits().alias("base_failed"),
         F.struct(F.col(language).alias("language"), F.col(source).alias("source")).alias("group"),
+        (F.monotonically_increasing_id() % SALTS).cast("int").alias("salt"),
         *[x.alias(f"x{i}") for i, x in enumerate(_coordinates())],
     )
     rows = scratch_table(rows, "document-points")
@@ -256,10 +266,10 @@ def judge_documents(
     group = F.struct(
         F.coalesce("small", F.lit(False)).alias("pooled"), F.when(F.col("small"), pooled).otherwise(F.col("group")).alias("of")
     )
-    rows = rows.join(small, "group", "left").withColumn("group", group).drop("small")
-    estimates = compact_estimates(rows.where("NOT base_failed").select("group", *[f"x{i}" for i in AXES]))
+    rows = _join_groups(rows, small, "left").withColumn("group", group).drop("small")
+    estimates = compact_estimates(rows.where("NOT base_failed").select("group", "salt", *[f"x{i}" for i in AXES]))
     distance = F.when(~F.col("base_failed"), F.sqrt(F.greatest(_squared_distance(), F.lit(0.0))))
-    judged = rows.join(estimates, "group", "left").select("row", "base_failed", distance.alias("distance"))
+    judged = _join_groups(rows, estimates, "left").select("row", "base_failed", distance.alias("distance"))
     return judged.select(
         "row.*", "base_failed", "distance", F.coalesce(F.col("distance") <= max_distance, F.lit(False)).alias("kept")
     )

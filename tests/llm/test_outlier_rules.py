@@ -44,8 +44,8 @@ def test_estimate_ignores_planted_outliers(spark):
     mix = rng.normal(size=(5, 5)) * 300
     clean = rng.normal(size=(3000, 5)) @ mix + 5000
     far = rng.normal(size=(500, 5)) * 50 + 20000
-    rows = [("a", *map(int, x)) for x in np.r_[clean, far]]
-    names = ["group", *(f"x{i}" for i in range(5))]
+    rows = [("a", i % rules.SALTS, *map(int, x)) for i, x in enumerate(np.r_[clean, far])]
+    names = ["group", "salt", *(f"x{i}" for i in range(5))]
     found = rules.compact_estimates(spark.createDataFrame(rows, names).repartition(4)).first()
     centre = np.array([found[f"m{i}"] for i in range(5)])
     inverse = np.array([[found[f"s{min(i, j)}{max(i, j)}"] for j in range(5)] for i in range(5)])
