@@ -11,37 +11,23 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressionModel,
-    LinearRegression,
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlane.config import LABEL, MODEL_ORDER, Defaults
+from leadlane.operators.least_squares import fit_least_squares
+from leadlane.session import ensure_checkpoint_dir
 
-# Ridge penalty small enough that the normal-equation solution is the
-# minimum-norm least-squares fit: factory is a function of product, so the
-# design matrix is rank-deficient and the unpenalised minimiser is not unique.
-MIN_NORM_RIDGE = 1e-9
-
-
-def linear_regression(features_col: str = "features") -> LinearRegression:
-    """Least squares with an intercept; minimum-norm among equally good fits."""
-    return LinearRegression(
-        featuresCol=features_col,
-        labelCol=LABEL,
-        predictionCol="prediction",
-        solver="normal",
-        regParam=MIN_NORM_RIDGE,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-    )
+# A boosting run saves its residuals and starts a new plan after so many rounds.
+ROUNDS_PER_PLAN = 15
 
 
 def random_forest(defaults: Defaults, features_col: str = "features") -> RandomForestRegressor:
@@ -84,22 +70,31 @@ def fit_gradient_boosting(train: DataFrame, defaults: Defaults, features_col: st
 
     Every round fits one tree to what the trees so far leave unexplained and
     adds it scaled by the learning rate, the first one included (MLlib's own
-    booster adds its first tree whole). The residuals are computed from the
-    training rows and one ensemble each time, so plans don't grow by the round.
+    booster adds its first tree whole). What is left is kept with the rows, so
+    a round applies the newest tree alone, however many came before.
     """
     mean = train.agg(F.avg(LABEL)).first()[0]
     tree = DecisionTreeRegressor(
         featuresCol=features_col,
         labelCol="_residual",
+        predictionCol="_step",
         maxDepth=defaults.boosting_depth,
         seed=defaults.seed,
     )
+    ensure_checkpoint_dir(train.sparkSession)
     rows = train.select(features_col, (F.col(LABEL) - F.lit(float(mean))).alias("_residual"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     trees = [tree.fit(rows)]
     while len(trees) < defaults.boosting_rounds:
-        so_far = boosted_model(train.sparkSession, trees, defaults.boosting_learning_rate, features_col)
-        left = F.col("_residual") - F.col("_boost")
-        trees.append(tree.fit(so_far.transform(rows).select(features_col, left.alias("_residual"))))
+        left = F.col("_residual") - F.lit(defaults.boosting_learning_rate) * F.col("_step")
+        newer = trees[-1].transform(rows).select(features_col, left.alias("_residual"))
+        if len(trees) % ROUNDS_PER_PLAN == 0:
+            newer = newer.checkpoint()
+        newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
+        trees.append(tree.fit(newer))
+        rows.unpersist()
+        rows = newer
+    rows.unpersist()
     boosted = boosted_model(train.sparkSession, trees, defaults.boosting_learning_rate, features_col)
     add_mean = SQLTransformer(
         statement=f"SELECT * EXCEPT (_boost), _boost + CAST({float(mean)!r} AS DOUBLE) AS prediction FROM __THIS__"
@@ -110,7 +105,7 @@ def fit_gradient_boosting(train: DataFrame, defaults: Defaults, features_col: st
 def fit_model(name: str, train: DataFrame, defaults: Defaults, features_col: str = "features") -> PipelineModel:
     """Fit one of the three named models on featurised training rows."""
     if name == "linear_regression":
-        return PipelineModel(stages=[linear_regression(features_col).fit(train)])
+        return PipelineModel(stages=[fit_least_squares(train, features_col)])
     if name == "random_forest":
         return PipelineModel(stages=[random_forest(defaults, features_col).fit(train)])
     if name == "gradient_boosting":

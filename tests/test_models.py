@@ -106,3 +106,45 @@ def test_first_boosting_round_is_scaled_too(planted):
         F.max(F.abs(F.col("prediction") - mean)), F.max(F.abs(F.col("lead_time_days") - mean))
     ).first()
     assert 0 < step <= 0.05 * residual + 1e-9
+
+
+def test_least_squares_with_ten_thousand_features(spark):
+    """Products and factories as indicators, far more than a matrix of all pairs of features could hold."""
+    from pyspark.ml.linalg import Vectors
+
+    rng = np.random.default_rng(5)
+    products, factories, n = 9990, 9, 30000
+    width = products + factories + 1
+    effect, base = rng.normal(size=products), rng.normal(size=factories) * 10
+    product = np.r_[np.arange(products), rng.integers(0, products, n - products)]
+    z = rng.standard_normal(n)
+    y = effect[product] + base[product % factories] + 3 * z
+    rows = [
+        (Vectors.sparse(width, [int(p), int(products + p % factories), width - 1], [1.0, 1.0, float(v)]), float(t))
+        for p, v, t in zip(product, z, y)
+    ]
+    train = spark.createDataFrame(rows, ["features", "lead_time_days"]).repartition(8)
+    model = models.fit_model("linear_regression", train, Defaults())
+    worst = model.transform(train).select(F.max(F.abs(F.col("prediction") - F.col("lead_time_days")))).first()[0]
+    assert worst < 1e-4
+    coef = model.stages[0].coefficients.toArray()
+    # The smallest coefficients give each factory what its products have in common.
+    for f in range(factories):
+        assert coef[products + f] == pytest.approx(coef[:products][f::factories].sum(), abs=1e-4)
+
+
+def test_boosting_matches_trees_fitted_one_by_one(planted):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    df, _ = planted
+    train = df.where("split = 'train'")
+    d = Defaults(boosting_rounds=17)
+    found = models.fit_model("gradient_boosting", train, d).transform(train).toPandas().prediction.to_numpy()
+    rows = train.withColumn("left", F.col("lead_time_days") - train.agg(F.avg("lead_time_days")).first()[0])
+    tree = DecisionTreeRegressor(labelCol="left", predictionCol="step", maxDepth=d.boosting_depth, seed=d.seed)
+    for _ in range(d.boosting_rounds):
+        rows = tree.fit(rows).transform(rows).withColumn("left", F.col("left") - 0.05 * F.col("step")).drop("step")
+        rows = rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+    expected = (rows.toPandas().eval("lead_time_days - left")).to_numpy()
+    assert found == pytest.approx(expected, abs=0.5)
+    assert np.corrcoef(found, expected)[0, 1] > 0.999
