@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlane.config import CLIPPED, MEASURES, ORDER_LINE_COLUMNS, UNKNOWN_FACTORY
 from leadlane.functions.parsing import parse_day_first_date, parse_plain_decimal
-from leadlane.operators.quantiles import exact_quantiles
+from leadlane.operators.quantiles import quantiles_and_rows
 
 # Text columns of an export, and the texts that stand for a missing value in them.
 EXPORT_TEXTS = ("ship_mode", "division", "region", "product_id", "product_name")
@@ -76,8 +76,7 @@ def with_calendar(lines: DataFrame) -> DataFrame:
 def assign_factory(lines: DataFrame, assignments: DataFrame) -> DataFrame:
     """Attach the factory of each line's product, or 'Unknown'.
 
-    Names match exactly, code point for code point; the assignment table is
-    broadcast once its size is checked.
+    Names match exactly, code point for code point.
     """
     dim = assignments.select(
         F.col("product_name").alias("_assigned_product"), F.col("factory").alias("_assigned_factory")
@@ -111,14 +110,12 @@ def complete_bounds(current: DataFrame, lower: float = 0.01, upper: float = 0.99
 def clip_bounds_wide(complete: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """One row holding the exact lower and upper quantile of each clipped column and n.
 
-    Quantiles interpolate linearly at position (n - 1) * p. They come from
-    the distributed rank search of operators.quantiles, whose memory does
-    not grow with the rows or the distinct values; the ten bounds are then
-    one literal row.
+    Quantiles interpolate linearly at position (n - 1) * p. They and the
+    count take two passes over the lines (operators.quantiles); the ten
+    bounds are then one literal row.
     """
     cols = list(CLIPPED)
-    q = exact_quantiles(complete, cols, [lower, upper])
-    n = complete.count()
+    q, n = quantiles_and_rows(complete, cols, [lower, upper])
     fields = ["rows bigint"]
     values: list = [n]
     for c in cols:

@@ -17,12 +17,13 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlane.config import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from leadlane.functions.stats import most_frequent
 from leadlane.operators.quantiles import exact_quantiles
+from leadlane.operators.ranking import with_place
 
 
 def categorical_fill(train: DataFrame) -> DataFrame:
@@ -35,8 +36,7 @@ def categorical_fill(train: DataFrame) -> DataFrame:
 def numeric_fill(train: DataFrame, approximate: bool = False, accuracy: int = 20000) -> DataFrame:
     """One row per numeric feature with its training median.
 
-    Exact medians interpolate at position (n - 1) / 2 and come from the
-    distributed rank search; the approximate form uses a fixed-size quantile
+    Exact medians interpolate at position (n - 1) / 2; the approximate form uses a fixed-size quantile
     sketch whose rank error is below n / accuracy.
     """
     if approximate:
@@ -69,8 +69,7 @@ def impute(df: DataFrame, cat_fill: dict, num_fill: dict) -> DataFrame:
 def vocabulary(train_imputed: DataFrame) -> DataFrame:
     """(feature, category, slot): distinct training values, slot in code-point order.
 
-    Values are de-duplicated map-side first; the ranking window only sees the
-    distinct values of each feature.
+    Values are de-duplicated map-side first, then ranked range by range.
     """
     long = train_imputed.select(
         F.explode(
@@ -83,8 +82,7 @@ def vocabulary(train_imputed: DataFrame) -> DataFrame:
         ).alias("v")
     ).select("v.feature", "v.category")
     distinct = long.where(F.col("category").isNotNull()).distinct()
-    w = Window.partitionBy("feature").orderBy("category")
-    return distinct.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
+    return with_place(distinct, "feature", "category", "slot").withColumn("slot", F.col("slot").cast("int"))
 
 
 def scaling(train_imputed: DataFrame) -> DataFrame:

@@ -1,113 +1,76 @@
-"""Exact quantiles with linear interpolation, computed without a global sort.
+"""Exact quantiles with linear interpolation in two passes, without a global sort.
 
 The q-quantile of n values sits at position (n - 1) * q of the sorted values
-(counted from 0), interpolating between the two neighbours. Both neighbours
-are found by a rank search: each round cuts every open value range into
-SEARCH_BUCKETS equal-width buckets, counts the values per bucket in one
-distributed aggregate (partial counts per task, at most targets x buckets
-result rows), and keeps the bucket that holds the wanted rank. A range that
-holds one distinct value is resolved. No task ever holds more than counts,
-so memory does not grow with the number of rows or of distinct values.
+(counted from 0), interpolating between the two neighbours. The first pass
+counts the rows and sketches every column; each sketch names two values that
+the wanted ranks must lie between. The second pass counts the values below
+that bracket together and those inside it one by one, which finds the ranks
+exactly. A bracket holds a few rows in ten thousand, or equal values, which
+count once.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEARCH_BUCKETS = 4096
+# A sketch is off by at most one rank in so many.
+ACCURACY = 10000
 
 
-def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    parts = [F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
-    return df.select(F.explode(F.array(*parts)).alias("x")).select("x.m", "x.v").where(F.col("v").isNotNull())
+def quantiles_and_rows(
+    df: DataFrame, cols: list[str], probs: list[float], accuracy: int = ACCURACY
+) -> tuple[dict[tuple[str, float], float | None], int]:
+    """{(column, q): quantile} for every column and probability, None for an empty column, and the number of rows."""
+    margin = 3 / accuracy
+    cuts = [min(1.0, max(0.0, q + side)) for q in probs for side in (-margin, margin)]
+    values = [F.col(c).cast("double") for c in cols]
+    sketches = [F.percentile_approx(v, cuts, accuracy) for v in values]
+    rows, *first = df.agg(F.count("*"), *map(F.count, values), *sketches).first()
+    found: dict[tuple[str, float], float | None] = {(c, q): None for c in cols for q in probs}
+    wanted = []
+    for i, c in enumerate(cols):
+        for j, q in enumerate(probs if first[i] else ()):
+            # The bracket's ends are open at the first and last value, and where all values are few.
+            low, high = first[len(cols) + i][2 * j : 2 * j + 2]
+            few = first[i] <= accuracy
+            open_low, open_high = few or cuts[2 * j] == 0, few or cuts[2 * j + 1] == 1
+            wanted.append(((c, q), (first[i] - 1) * q, None if open_low else low, None if open_high else high))
+    if wanted:
+        for (key, position, _, _), (low, high) in zip(wanted, _values_at(df, wanted)):
+            share = position - math.floor(position)
+            found[key] = low if share == 0 else low + share * (high - low)
+    return found, rows
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
-    """{(column, q): quantile} for every column and probability; None for an empty column.
+def _values_at(df: DataFrame, wanted: list[tuple]) -> list[tuple[float, float]]:
+    """The values on either side of each wanted position, which lie inside its bracket."""
+    hits = []
+    for at, ((c, _), _, low, high) in enumerate(wanted):
+        value = F.col(c).cast("double")
+        inside = value if low is None else F.when(value >= F.lit(low), value)
+        hit = F.struct(F.lit(at).alias("at"), inside.alias("value"))
+        hits.append(F.when(value.isNotNull() if high is None else value <= F.lit(high), hit))
+    counted = df.select(F.explode(F.array_compact(F.array(*hits))).alias("hit")).groupBy("hit").agg(F.count("*").alias("n"))
+    # A null stands for all values below the bracket and comes first.
+    running = F.sum("n").over(Window.partitionBy("at").orderBy(F.col("value").asc_nulls_first()))
+    ranked = counted.select("hit.*", "n").withColumn("through", running)
+
+    def holds(places: list[int]) -> Column:
+        place = F.get(F.array(*map(F.lit, places)), F.col("at"))
+        return (F.col("through") > place) & (F.col("through") - F.col("n") <= place)
+
+    before, after = holds([math.floor(w[1]) for w in wanted]), holds([math.ceil(w[1]) for w in wanted])
+    found: dict[tuple[int, int], float] = {}
+    for at, value, *sides in ranked.where(before | after).select("at", "value", before, after).collect():
+        found.update({(at, side): value for side in (0, 1) if sides[side]})
+    if None in found.values() or len(found) < 2 * len(wanted):
+        raise RuntimeError("a quantile lies outside the bracket that its sketch gave")
+    return [(found[at, 0], found[at, 1]) for at in range(len(wanted))]
 
-    The search goes on until every rank is resolved. Each round narrows a
-    range by the number of buckets, and its ends are values of the data.
-    """
-    cols = list(cols)
-    long = _long_values(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = {
-            r["m"]: (r["n"], r["lo"], r["hi"])
-            for r in long.groupBy("m").agg(
-                F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-            ).collect()
-        }
-        # One search target per (column, rank); a rank is 1-based.
-        targets: dict[int, dict] = {}
-        wanted: dict[tuple[str, float], tuple[int, int, float]] = {}
-        by_rank: dict[tuple[int, int], int] = {}
-        for i, c in enumerate(cols):
-            if i not in stats:
-                continue
-            n, lo, hi = stats[i]
-            for q in probs:
-                pos = (n - 1) * float(q)
-                k = int(math.floor(pos))
-                ids = []
-                for rank in (k + 1, min(k + 2, n)):
-                    key = (i, rank)
-                    if key not in by_rank:
-                        by_rank[key] = len(targets)
-                        targets[by_rank[key]] = {"m": i, "r": rank, "lo": lo, "hi": hi, "value": None}
-                    ids.append(by_rank[key])
-                wanted[(c, q)] = (ids[0], ids[1], pos - k)
-        for t in targets.values():
-            if t["lo"] == t["hi"]:
-                t["value"] = t["lo"]
-        while open_ids := [tid for tid, t in targets.items() if t["value"] is None]:
-            spec = long.sparkSession.createDataFrame(
-                [(tid, targets[tid]["m"], targets[tid]["lo"], targets[tid]["hi"]) for tid in open_ids],
-                "t long, tm long, tlo double, thi double",
-            )
-            # Halves keep the widest ranges finite; the narrowest have no halves.
-            half = F.col("thi") / 2 - F.col("tlo") / 2
-            share = F.when(half > 0, (F.col("v") / 2 - F.col("tlo") / 2) / half).otherwise(
-                (F.col("v") - F.col("tlo")) / (F.col("thi") - F.col("tlo"))
-            )
-            bucket = F.least(F.floor(share * SEARCH_BUCKETS).cast("long"), F.lit(SEARCH_BUCKETS - 1))
-            joined = long.join(
-                F.broadcast(spec),
-                (F.col("m") == F.col("tm")) & (F.col("v") >= F.col("tlo")) & (F.col("v") <= F.col("thi")),
-            )
-            counts = (
-                joined.groupBy("t", bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect()
-            )
-            per: dict[int, list] = {}
-            for row in counts:
-                per.setdefault(row["t"], []).append(row)
-            for tid in open_ids:
-                t = targets[tid]
-                seen = 0
-                for row in sorted(per.get(tid, []), key=lambda x: x["b"]):
-                    if seen + row["n"] >= t["r"]:
-                        t["r"] -= seen
-                        t["lo"], t["hi"] = row["lo"], row["hi"]
-                        if row["lo"] == row["hi"]:
-                            t["value"] = row["lo"]
-                        break
-                    seen += row["n"]
-                else:
-                    raise RuntimeError("quantile search lost its rank")
-        out: dict[tuple[str, float], float | None] = {}
-        for c in cols:
-            for q in probs:
-                if (c, q) not in wanted:
-                    out[(c, q)] = None
-                    continue
-                a, b, frac = wanted[(c, q)]
-                lo_v, hi_v = targets[a]["value"], targets[b]["value"]
-                out[(c, q)] = lo_v if frac == 0 else lo_v + frac * (hi_v - lo_v)
-        return out
-    finally:
-        long.unpersist()
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
+    """{(column, q): quantile} for every column and probability; None for an empty column."""
+    return quantiles_and_rows(df, cols, probs)[0]

@@ -323,3 +323,25 @@ def test_quantiles_match_numpy(spark, kind):
         low, high = ordered[int(at)], ordered[min(int(at) + 1, len(vals) - 1)]
         assert got[("a", q)] == pytest.approx(low + (at - int(at)) * (high - low), rel=1e-9, abs=0)
         assert got[("b", q)] is None
+
+
+def test_places_within_groups(spark):
+    from leadlane.operators.ranking import with_place
+
+    rows = [(g, f"{i * 7919 % 5000:05d}") for g, n in (("a", 5000), ("b", 1), ("c", 300)) for i in range(n)]
+    df = spark.createDataFrame(rows, "feature string, category string").repartition(5)
+    found = {(r.feature, r.category): r.slot for r in with_place(df, "feature", "category", "slot").collect()}
+    expected = {}
+    for g in "abc":
+        expected |= {(g, c): i for i, c in enumerate(sorted(c for f, c in rows if f == g))}
+    assert found == expected
+    assert with_place(df.limit(0), "feature", "category", "slot").count() == 0
+
+
+def test_quantiles_of_many_equal_values(spark):
+    from leadlane.operators.quantiles import quantiles_and_rows
+
+    df = spark.range(200_000).selectExpr("id % 1000 * 1.5D as a", "if(id % 2 = 0, 3.0D, null) as b")
+    found, rows = quantiles_and_rows(df, ["a", "b"], [0.01, 0.5])
+    assert rows == 200_000
+    assert found == {("a", 0.01): pytest.approx(14.985), ("a", 0.5): pytest.approx(749.25), ("b", 0.01): 3.0, ("b", 0.5): 3.0}
