@@ -36,6 +36,12 @@ EXPORT_COLUMNS = (
     "cost",
 )
 
+# Texts that stand for a missing value in an export.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # All columns of the order-line landing log, in table order.
 ORDER_LINE_COLUMNS = (
     "row_id",

@@ -13,16 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlane.config import CLIPPED, MEASURES, ORDER_LINE_COLUMNS, UNKNOWN_FACTORY
+from leadlane.config import CLIPPED, MEASURES, MISSING_TEXTS, ORDER_LINE_COLUMNS, UNKNOWN_FACTORY
 from leadlane.functions.parsing import parse_day_first_date, parse_plain_decimal
 from leadlane.operators.quantiles import quantiles_and_rows
 
-# Text columns of an export, and the texts that stand for a missing value in them.
+# Text columns of an export.
 EXPORT_TEXTS = ("ship_mode", "division", "region", "product_id", "product_name")
-MISSING_TEXTS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
 
 PREPARED_COLUMNS = ORDER_LINE_COLUMNS + (
     "lead_time_days",

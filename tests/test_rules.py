@@ -345,3 +345,25 @@ def test_quantiles_of_many_equal_values(spark):
     found, rows = quantiles_and_rows(df, ["a", "b"], [0.01, 0.5])
     assert rows == 200_000
     assert found == {("a", 0.01): pytest.approx(14.985), ("a", 0.5): pytest.approx(749.25), ("b", 0.01): 3.0, ("b", 0.5): 3.0}
+
+
+def test_folder_of_exports_is_read_by_column_name(spark, tmp_path):
+    from leadlane.config import EXPORT_HEADER, ORDER_LINE_COLUMNS
+    from leadlane.sources.export_csv import scan_order_lines
+
+    extra = ["order_id", "customer_id", "site_id", "order_note", "ingested_at"]
+    names = [*EXPORT_HEADER, *extra]
+    values = dict.fromkeys(names, "") | {"Product Name": " Red  bolt ", "Region": "NA", "Cost": "null", "Sales": '"1,234.50"'}
+    values |= {"order_note": '"a ""b"" \\\r\nc\n"', "ingested_at": "2024-06-01 10:00:00.000007", "customer_id": "12"}
+    for i, order in enumerate((names, names[::-1])):
+        row = ",".join((values | {"Row ID": str(i)})[n] for n in order)
+        (tmp_path / f"{i}.csv").write_bytes(("\ufeff" * i + ",".join(order) + "\r\n" + row + "\r\n").encode())
+    lines = scan_order_lines(spark, str(tmp_path))
+    assert lines.columns == list(ORDER_LINE_COLUMNS)
+    found = lines.withColumn("ingested_at", F.unix_micros("ingested_at") % 1_000_000).orderBy("row_id").collect()
+    assert [r.row_id for r in found] == [0, 1]
+    for r in found:
+        known = {k: v for k, v in r.asDict().items() if v is not None and k != "row_id"}
+        assert known == {
+            "product_name": " Red  bolt ", "sales": "1,234.50", "order_note": 'a "b" \\\r\nc\n', "ingested_at": 7, "customer_id": 12
+        }
