@@ -3,8 +3,9 @@
 Factory is a function of product, so the features are linearly dependent
 and many coefficient vectors fit equally well. Conjugate gradients that
 start at zero never leave the span of the rows, so they end at the fit with
-the smallest norm. Each step is one pass over the rows, which returns one
-number per feature; no feature-by-feature matrix is ever made.
+the smallest norm. They need the products of features summed over all rows.
+Most features are indicators, of which few pairs ever occur together, so
+only those pairs are summed, in one pass, and never a whole matrix.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
@@ -22,43 +22,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlane.config import LABEL
+from leadlane.operators.sparse_rows import flat, sparse_rows
 
 # Steps end once the gradient has shrunk by this factor.
-TOLERANCE = 1e-10
-MAX_STEPS = 1000
+TOLERANCE = 1e-11
+MAX_STEPS = 20000
 
 
-def _entries(rows: DataFrame, features_col: str) -> DataFrame:
-    """Non-zero features of each row (at, value), and its label, from sparse and dense vectors."""
-    vector = F.unwrap_udt(features_col)
-    every = F.sequence(F.lit(0), F.size(vector["values"]) - 1)
-    return rows.select(
-        F.coalesce(vector["indices"], every).alias("at"), vector["values"].alias("value"), F.col(LABEL).alias("label")
-    )
-
+def _pair_sums(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums over all rows of the products of two columns, for the pairs that occur: (first, second, sum).
 
-def _row_sums(entries: DataFrame, width: int, weights: np.ndarray | None = None, shift: float = 0.0) -> np.ndarray:
-    """Sum over all rows of w * (features, 1), where w is the label, or features . weights - shift if weights are given."""
+    Column ``width`` is the constant 1 and column ``width`` + 1 the label.
+    """
+    size = width + 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width + 1)
+        keys, sums = np.empty(0, np.int64), np.empty(0)
         for batch in batches:
-            at, value, label = batch.columns
-            row = np.repeat(np.arange(len(at)), np.diff(at.offsets.to_numpy()))
-            at, value = at.flatten().to_numpy(), value.flatten().to_numpy()
-            if weights is None:
-                w = label.to_numpy()
-            else:
-                w = np.bincount(row, value * weights[at], len(label)) - shift
-            total[:width] += np.bincount(at, value * w[row], width)
-            total[width] += w.sum()
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "total"])
-
-    sums = np.zeros(width + 1)
-    for slot, total in entries.mapInArrow(run, "slot long, total double").groupBy("slot").agg(F.sum("total")).collect():
-        sums[slot] = total
-    return sums
+            at, row = flat(batch.column(0))
+            value = batch.column(1).flatten().to_numpy()
+            n = batch.num_rows
+            every = np.arange(n)
+            row = np.r_[row, every, every]
+            at = np.r_[at, np.full(n, width), np.full(n, width + 1)].astype(np.int64)
+            value = np.r_[value, np.ones(n), batch.column(2).to_numpy()]
+            order = np.argsort(row, kind="stable")
+            row, at, value = row[order], at[order], value[order]
+            found, products = [keys], [sums]
+            # Each entry meets itself and those after it in its row.
+            left = np.arange(len(row))
+            step = 0
+            while len(left):
+                found.append(at[left] * size + at[left + step])
+                products.append(value[left] * value[left + step])
+                step += 1
+                left = left[left + step < len(row)]
+                left = left[row[left] == row[left + step]]
+            keys, place = np.unique(np.concatenate(found), return_inverse=True)
+            sums = np.bincount(place, np.concatenate(products), len(keys))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums)], names=["pair", "total"])
+
+    totals = rows.mapInArrow(run, "pair long, total double").groupBy("pair").agg(F.sum("total").alias("total"))
+    table = totals.toArrow()
+    pair = table["pair"].to_numpy()
+    return pair // size, pair % size, table["total"].to_numpy()
 
 
 def fit_least_squares(train: DataFrame, features_col: str = "features") -> LinearRegressionModel:
@@ -68,31 +75,42 @@ def fit_least_squares(train: DataFrame, features_col: str = "features") -> Linea
     means, without writing those differences out. A constant label gives
     coefficients of zero.
     """
-    spark = train.sparkSession
     width = len(train.select(features_col).first()[0])
-    entries = _entries(train, features_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        zero = np.zeros(width)
-        ones = _row_sums(entries, width, zero, -1.0)
-        n, mean = ones[width], ones[:width] / ones[width]
-        labels = _row_sums(entries, width)
-        label_mean = labels[width] / n
-        found, gradient = np.zeros(width), labels[:width] - labels[width] * mean
-        way, size = gradient, gradient @ gradient
-        goal = size * TOLERANCE**2
-        for _ in range(min(MAX_STEPS, 2 * width)):
-            if size <= goal:
-                break
-            sums = _row_sums(entries, width, way, float(mean @ way))
-            image = sums[:width] - sums[width] * mean
-            step = size / (way @ image)
-            found = found + step * way
-            gradient = gradient - step * image
-            size, before = gradient @ gradient, size
-            way = gradient + size / before * way
-    finally:
-        entries.unpersist()
-    made = spark.sparkContext._jvm.org.apache.spark.ml.regression.LinearRegressionModel(
-        f"least_squares_{uuid.uuid4().hex}", _py2java(spark.sparkContext, Vectors.dense(found)), float(label_mean - mean @ found)
+    first, second, total = _pair_sums(sparse_rows(train, features_col, LABEL), width)
+    first, second = np.minimum(first, second), np.maximum(first, second)
+
+    def column(at: int) -> np.ndarray:
+        """Sums of the products of every feature with the constant or the label."""
+        mine = (second == at) & (first < width)
+        return np.bincount(first[mine], total[mine], width)
+
+    n = total[(first == width) & (second == width)].sum()
+    mean, with_label = column(width) / n, column(width + 1)
+    label_sum = total[(first == width) & (second == width + 1)].sum()
+    inner = second < width
+    first, second, total = first[inner], second[inner], total[inner]
+    apart = first != second
+
+    def image(way: np.ndarray) -> np.ndarray:
+        """Centred products of the features applied to a direction."""
+        found = np.bincount(first, total * way[second], width)
+        found += np.bincount(second[apart], total[apart] * way[first[apart]], width)
+        return found - n * mean * (mean @ way)
+
+    found, gradient = np.zeros(width), with_label - label_sum * mean
+    way, size = gradient, gradient @ gradient
+    goal = size * TOLERANCE**2
+    for _ in range(MAX_STEPS):
+        if size <= goal:
+            break
+        moved = image(way)
+        step = size / (way @ moved)
+        found = found + step * way
+        gradient = gradient - step * moved
+        size, before = gradient @ gradient, size
+        way = gradient + size / before * way
+    sc = train.sparkSession.sparkContext
+    made = sc._jvm.org.apache.spark.ml.regression.LinearRegressionModel(
+        f"least_squares_{uuid.uuid4().hex}", _py2java(sc, Vectors.dense(found)), float(label_sum / n - mean @ found)
     )
     return LinearRegressionModel(made).setFeaturesCol(features_col).setPredictionCol("prediction")

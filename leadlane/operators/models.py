@@ -8,26 +8,17 @@ prepared columns.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlane.config import LABEL, MODEL_ORDER, Defaults
+from leadlane.operators.boosting import as_model, boosted_trees
 from leadlane.operators.least_squares import fit_least_squares
-from leadlane.session import ensure_checkpoint_dir
-
-# A boosting run saves its residuals and starts a new plan after so many rounds.
-ROUNDS_PER_PLAN = 15
 
 
 def random_forest(defaults: Defaults, features_col: str = "features") -> RandomForestRegressor:
@@ -52,50 +43,18 @@ def random_forest(defaults: Defaults, features_col: str = "features") -> RandomF
     )
 
 
-def boosted_model(spark: SparkSession, trees: list, learning_rate: float, features_col: str) -> GBTRegressionModel:
-    """An MLlib ensemble that sums the given trees, each scaled by the learning rate."""
-    sc = spark.sparkContext
-    tree_type = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    members = sc._gateway.new_array(tree_type, len(trees))
-    weights = sc._gateway.new_array(sc._jvm.double, len(trees))
-    for i, tree in enumerate(trees):
-        members[i] = tree._java_obj
-        weights[i] = float(learning_rate)
-    made = sc._jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, weights)
-    return GBTRegressionModel(made).setFeaturesCol(features_col).setPredictionCol("_boost")
-
-
 def fit_gradient_boosting(train: DataFrame, defaults: Defaults, features_col: str = "features") -> PipelineModel:
     """Boosted depth-limited trees on squared error, starting from the training mean.
 
     Every round fits one tree to what the trees so far leave unexplained and
     adds it scaled by the learning rate, the first one included (MLlib's own
-    booster adds its first tree whole). What is left is kept with the rows, so
-    a round applies the newest tree alone, however many came before.
+    booster adds its first tree whole).
     """
     mean = train.agg(F.avg(LABEL)).first()[0]
-    tree = DecisionTreeRegressor(
-        featuresCol=features_col,
-        labelCol="_residual",
-        predictionCol="_step",
-        maxDepth=defaults.boosting_depth,
-        seed=defaults.seed,
-    )
-    ensure_checkpoint_dir(train.sparkSession)
-    rows = train.select(features_col, (F.col(LABEL) - F.lit(float(mean))).alias("_residual"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    trees = [tree.fit(rows)]
-    while len(trees) < defaults.boosting_rounds:
-        left = F.col("_residual") - F.lit(defaults.boosting_learning_rate) * F.col("_step")
-        newer = trees[-1].transform(rows).select(features_col, left.alias("_residual"))
-        if len(trees) % ROUNDS_PER_PLAN == 0:
-            newer = newer.checkpoint()
-        newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
-        trees.append(tree.fit(newer))
-        rows.unpersist()
-        rows = newer
-    rows.unpersist()
-    boosted = boosted_model(train.sparkSession, trees, defaults.boosting_learning_rate, features_col)
+    centred = train.select(features_col, (F.col(LABEL) - F.lit(float(mean))).alias("_rest"))
+    rate = defaults.boosting_learning_rate
+    trees, bins = boosted_trees(centred, features_col, "_rest", defaults.boosting_rounds, defaults.boosting_depth, rate)
+    boosted = as_model(train.sparkSession, trees, bins, rate, features_col, "_boost")
     add_mean = SQLTransformer(
         statement=f"SELECT * EXCEPT (_boost), _boost + CAST({float(mean)!r} AS DOUBLE) AS prediction FROM __THIS__"
     )
