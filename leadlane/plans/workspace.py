@@ -137,7 +137,7 @@ class Workspace:
         return write_table(df() if callable(df) else df, self.path(name))
 
     def _finished(self, name: str) -> bool:
-        from leadlane.streaming.merged_table import path_exists
+        from leadlane.streaming.batches import path_exists
 
         return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
 

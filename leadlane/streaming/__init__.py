@@ -1,7 +1,6 @@
 """Structured Streaming jobs over the landing log and the upload lines.
 
-Each micro-batch adds a part to a Parquet table that is read merged: the
-latest version of each key, each distinct row once. A part counts once a list
-naming it is written, so a batch repeated after a failure loses nothing and
-adds nothing twice. Parts are merged in levels, not with every batch.
+Each micro-batch is a Parquet folder named by its number, so a batch repeated
+after a failure loses nothing and adds nothing twice. Readers reduce all
+batches to the current rows with an aggregate.
 """

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from leadlane.config import ORDER_UPLOAD_SCHEMA
 from leadlane.operators.uploads import upload_lines_parse, upload_quarantine
-from leadlane.streaming.merged_table import MergedTable, run_batches, stream_parquet
+from leadlane.streaming.batches import read_batches, run_batches, stream_parquet, write_batch
 
 UPLOAD_COLUMNS = ("upload_id", "file_name", "line_no", "line", "received_at")
 
@@ -39,7 +39,7 @@ def _parsed(rows: DataFrame, files: DataFrame, number: int) -> DataFrame:
 
 
 def run_upload_ingest(
-    spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, fanout: int = 8
+    spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str
 ) -> tuple[DataFrame, DataFrame]:
     """Process everything available; return the accepted and the quarantined lines.
 
@@ -47,25 +47,22 @@ def run_upload_ingest(
     twice. Each batch therefore parses the files it touches again, from all
     their landed lines, and that parse replaces the one before.
     """
-    landed = MergedTable(spark, f"{out_dir}/landed_upload_lines", _each_line_once, fanout)
-    outputs = {
-        parse: MergedTable(spark, f"{out_dir}/{name}", _last_parse, fanout)
-        for name, parse in (("upload_lines", upload_lines_parse), ("upload_quarantine", upload_quarantine))
-    }
-
-    def process(batch: DataFrame, _: int) -> None:
-        number = landed.add(batch)
+    landed = f"{out_dir}/landed_upload_lines"
+    outputs = {f"{out_dir}/upload_lines": upload_lines_parse, f"{out_dir}/upload_quarantine": upload_quarantine}
+
+    def process(batch: DataFrame, number: int) -> None:
+        write_batch(_each_line_once(batch), landed, number)
         files = batch.select("upload_id").distinct()
-        lines = landed.read().join(files, "upload_id", "left_semi")
-        for parse, table in outputs.items():
-            table.add(_parsed(parse(lines), files, number))
+        lines = _each_line_once(read_batches(spark, landed).join(files, "upload_id", "left_semi"))
+        for path, parse in outputs.items():
+            write_batch(_parsed(parse(lines), files, number), path, number)
 
     run_batches(stream, process, checkpoint).awaitTermination()
     results = []
-    for parse, table in outputs.items():
-        rows = table.read()
+    for path, parse in outputs.items():
+        rows = read_batches(spark, path)
         if rows is None:
             results.append(parse(spark.createDataFrame([], stream.schema)))
         else:
-            results.append(rows.where(~F.col("_is_file")).drop("_is_file", "_parse"))
+            results.append(_last_parse(rows).where(~F.col("_is_file")).drop("_is_file", "_parse"))
     return results[0], results[1]

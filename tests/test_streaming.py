@@ -17,7 +17,7 @@ from leadlane.config import ORDER_LINE_COLUMNS
 from leadlane.operators.current import current_order_lines
 from leadlane.operators.cleaning import assign_factory, with_dates
 from leadlane.operators.uploads import upload_lines_parse, upload_quarantine
-from leadlane.streaming.merged_table import MergedTable
+from leadlane.streaming import order_ingest
 from leadlane.streaming.order_ingest import landing_stream, run_order_ingest
 from leadlane.streaming.route_lead_time import run_route_lead_time
 from leadlane.streaming.upload_ingest import run_upload_ingest, upload_stream
@@ -50,11 +50,11 @@ def test_order_ingest_equals_current_lines(spark, landing):
     lines, folder = landing
     out = tempfile.mkdtemp(prefix="leadlane-stream-")
     stream = landing_stream(spark, folder, max_files=1)
-    got = run_order_ingest(spark, stream, os.path.join(out, "current"), os.path.join(out, "cp"), fanout=2)
+    got = run_order_ingest(spark, stream, os.path.join(out, "current"), os.path.join(out, "cp"))
     assert _rows(got) == _rows(current_order_lines(lines))
     again = run_order_ingest(
         spark, landing_stream(spark, folder, max_files=1),
-        os.path.join(out, "current"), os.path.join(out, "cp"), fanout=2,
+        os.path.join(out, "current"), os.path.join(out, "cp"),
     )
     assert again.count() == got.count()
 
@@ -90,7 +90,7 @@ def test_upload_stream_equals_batch_parse(spark, odd_dir):
                 os.link(os.path.join(src, f), os.path.join(flat, f"up-{part}.parquet"))
     out = tempfile.mkdtemp(prefix="leadlane-stream-")
     stream = upload_stream(spark, flat, max_files=1)
-    parsed, quarantine = run_upload_ingest(spark, stream, out, os.path.join(out, "cp"), fanout=2)
+    parsed, quarantine = run_upload_ingest(spark, stream, out, os.path.join(out, "cp"))
     assert _rows(parsed) == _rows(upload_lines_parse(uploads))
     assert _rows(quarantine) == _rows(upload_quarantine(uploads))
 
@@ -103,20 +103,20 @@ def test_one_file_is_a_table_too(spark, landing):
     assert _rows(got) == _rows(current_order_lines(spark.read.parquet(file).select(*ORDER_LINE_COLUMNS)))
 
 
-def test_a_stop_before_publishing_loses_nothing(spark, landing, monkeypatch):
+def test_a_stopped_batch_is_repeated_whole(spark, landing, monkeypatch):
     lines, folder = landing
     out = tempfile.mkdtemp(prefix="leadlane-stream-")
     paths = os.path.join(out, "current"), os.path.join(out, "cp")
-    publish = MergedTable._publish
+    write = order_ingest.write_batch
 
-    def stop_at_third(self, version, parts):
-        if version == 3:
+    def stop_in_third(rows, path, number):
+        write(rows.limit(5) if number == 2 else rows, path, number)
+        if number == 2:
             raise RuntimeError("stopped by the test")
-        publish(self, version, parts)
 
     with monkeypatch.context() as patch:
-        patch.setattr(MergedTable, "_publish", stop_at_third)
+        patch.setattr(order_ingest, "write_batch", stop_in_third)
         with pytest.raises(StreamingQueryException):
-            run_order_ingest(spark, landing_stream(spark, folder, max_files=1), *paths, fanout=2)
-    got = run_order_ingest(spark, landing_stream(spark, folder, max_files=1), *paths, fanout=2)
+            run_order_ingest(spark, landing_stream(spark, folder, max_files=1), *paths)
+    got = run_order_ingest(spark, landing_stream(spark, folder, max_files=1), *paths)
     assert _rows(got) == _rows(current_order_lines(lines))
