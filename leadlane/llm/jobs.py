@@ -132,8 +132,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set each document's language to the predicted one; documents in no language go."""
+    """Set each document's language to the predicted one; documents in no language go.
+
+    If no document has a language to learn from, all stay as they are.
+    """
     model = language_id.fit_language_model(docs.where(~is_held_out()))
+    if not model.labels:
+        return docs
     found = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

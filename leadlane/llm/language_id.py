@@ -155,18 +155,21 @@ def fit_language_model(
     """Fit the model on the rows that have a text and a label.
 
     Document frequencies count all of them. The classifier is fitted on at
-    most about ``sample_rows``, chosen by a hash of the text and shared
-    evenly by the languages, in one task; a part of them sets the
-    temperature. Without labelled rows the model knows no language.
+    most about ``sample_rows``, shared evenly by the languages, in one task; a
+    part of them sets the temperature. They are drawn from each language's
+    distinct texts by a hash. Only where those are fewer than the language's
+    share do copies count, as many as fill it. Without labelled rows the
+    model knows no language.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(text, label)
-    sizes = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64(text))
+    sizes = {r[0]: r[1:] for r in known.groupBy(label).agg(F.count("*"), texts).collect()}
     labels = sorted(sizes)
     if not labels:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS + 1, 0)))
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(known, text))) + 1
+    idf = np.log((1 + sum(rows for rows, _ in sizes.values())) / (1 + _document_frequencies(known, text))) + 1
     model = LanguageModel(labels, idf, np.zeros((BUCKETS + 1, len(labels))))
-    share = F.create_map(*[F.lit(x) for n in labels for x in (n, sample_rows / len(labels) / sizes[n])])[F.col(label)]
+    share = F.create_map(*[F.lit(x) for n in labels for x in (n, sample_rows / len(labels) / sizes[n][1])])[F.col(label)]
     draw = F.pmod(F.xxhash64(F.lit("sample"), text), F.lit(1 << 30)) / float(1 << 30)
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +185,9 @@ def fit_language_model(
         heat = fit_temperature(scores, np.array([y for *_, y in held], int))
         yield pa.RecordBatch.from_arrays([pa.array([learned.tobytes()]), pa.array([heat])], names=["weights", "heat"])
 
-    sample = known.where(draw < share).repartition(1).sortWithinPartitions(F.xxhash64(text), text)
+    drawn = known.where(draw < share).groupBy(text, label).agg(F.count("*").alias("_copies"))
+    copies = F.least(F.col("_copies"), F.ceil(share)).cast("int")
+    sample = drawn.select(text, label, F.explode(F.array_repeat(F.lit(0), copies))).repartition(1).sortWithinPartitions(F.xxhash64(text), text)
     trained = sample.mapInArrow(train, "weights binary, heat double").first()
     model.weights = np.frombuffer(trained["weights"], np.float32).reshape(BUCKETS + 1, len(labels))
     model.temperature = trained["heat"]

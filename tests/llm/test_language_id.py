@@ -38,3 +38,22 @@ def test_held_out_accuracy_on_documents(spark, sf001):
     found = li.identify_languages(docs.where("doc_id % 3 = 1"), model)
     right, all_rows = found.selectExpr("avg(int(lang_pred = lang))", "count(*)").first()
     assert right > 0.95 and all_rows > 300
+
+
+def test_a_language_of_many_copies_is_learned(spark):
+    draw = random.Random(3)
+    rows = [(" ".join(draw.choices(WORDS["aa"], k=12)), "aa") for _ in range(3000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for lang in ("bb", "cc"):
+        one = spark.range(4000).selectExpr(f"'{' '.join(WORDS[lang] * 3)}' as text", f"'{lang}' as lang")
+        docs = docs.union(one)
+    model = li.fit_language_model(docs, sample_rows=900)
+    tests = spark.createDataFrame([(" ".join(WORDS[lang]), lang) for lang in WORDS], "text string, lang string")
+    assert all(r.lang_pred == r.lang for r in li.identify_languages(tests, model).collect())
+
+
+def test_without_labels_the_corpus_keeps_all_documents(spark):
+    from leadlane.llm.jobs import keep_known_languages
+
+    docs = spark.createDataFrame([(i, f"text {i}", None) for i in range(9)], "doc_id long, text string, lang string")
+    assert keep_known_languages(spark, docs, "").count() == 9
