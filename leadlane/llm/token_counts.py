@@ -15,7 +15,6 @@ from functools import lru_cache
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlane.llm.common import add_columns
@@ -138,7 +137,8 @@ def apply_edits(docs: DataFrame, ranks: bytes, edits: str = "edits", text: str =
 
     ``edits`` is an array of (start, removed, inserted), in code points of the
     text as the edits before left it; parts beyond its end are ignored, and
-    null edits change nothing. Adds n_encoded, the pre-tokens encoded again.
+    null edits change nothing. Adds n_encoded, the pre-tokens that this
+    call encoded again, so that a result can be edited further.
     """
 
     def compute(texts: list[str | None], trees: list[dict], edits: list[list[dict] | None]) -> list[list]:
@@ -160,4 +160,5 @@ def apply_edits(docs: DataFrame, ranks: bytes, edits: str = "edits", text: str =
         T.StructField("n_tokens", T.LongType()),
         T.StructField("n_encoded", T.LongType()),
     ]
-    return add_columns(docs, [text, "tree", edits], compute, fields).select(*docs.columns, F.col("n_encoded"))
+    kept = [c for c in docs.columns if c.lower() != "n_encoded"]
+    return add_columns(docs, [text, "tree", edits], compute, fields).select(*kept, "n_encoded")

@@ -44,3 +44,6 @@ def test_documents(spark, ranks):
     found = {r.doc_id: r for r in tc.apply_edits(tc.build_trees(docs, ranks), ranks).collect()}
     assert [found[i].text for i in (1, 2, 3)] == ["other text here!", "new", "kept"]
     assert [found[i].n_tokens for i in (1, 2, 3)] == [4, 1, 1] and found[3].n_encoded == 0
+    twice = tc.apply_edits(tc.apply_edits(tc.build_trees(docs, ranks), ranks), ranks)
+    assert twice.columns.count("n_encoded") == 1
+    assert {r.doc_id: r.text for r in twice.collect()} == {1: "otherr text here!!", 2: "newnew", 3: "kept"}
