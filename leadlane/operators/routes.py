@@ -8,7 +8,7 @@ combined within each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlane.config import ROUTE_KEYS
@@ -28,6 +28,36 @@ def route_summary(prepared: DataFrame) -> DataFrame:
     )
 
 
+def route_lead_time_trend(prepared: DataFrame, months_before: int = 12) -> DataFrame:
+    """Per route and month of order, the mean lead time against that of the months before.
+
+    Lines are summed up by route and month first, so the window sees one row
+    per month. Every line of the earlier months weighs the same. Without any,
+    or if their mean is 0, ``slowdown`` is null.
+    """
+    monthly = prepared.groupBy(*ROUTE_KEYS, F.trunc("order_date", "month").alias("month")).agg(
+        F.count("*").alias("lines"), F.sum("lead_time_days").alias("days")
+    )
+    number = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy(*ROUTE_KEYS).orderBy(number).rangeBetween(-months_before, -1)
+    earlier = monthly.withColumns(
+        {
+            "earlier_lines": F.coalesce(F.sum("lines").over(before), F.lit(0)),
+            "earlier_mean_lead_time_days": F.sum("days").over(before) / F.sum("lines").over(before),
+            "mean_lead_time_days": F.col("days") / F.col("lines"),
+        }
+    )
+    return earlier.select(
+        *ROUTE_KEYS,
+        "month",
+        "lines",
+        "mean_lead_time_days",
+        "earlier_lines",
+        "earlier_mean_lead_time_days",
+        F.try_divide("mean_lead_time_days", "earlier_mean_lead_time_days").alias("slowdown"),
+    )
+
+
 def route_baseline(prepared: DataFrame) -> DataFrame:
     """Per product: most frequent factory, region and ship mode, mean margin, lines."""
     return prepared.groupBy("product_name").agg(

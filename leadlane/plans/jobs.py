@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlane.operators import cleaning, current, dimensions, geo, planning, profile, routes
+from leadlane.operators import baskets, cleaning, current, dimensions, geo, planning, profile, routes
 from leadlane.plans.workspace import workspace_for
 from leadlane.sources.tables import table_path, write_table
 
@@ -164,6 +164,11 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ws(spark, data_dir).route_summary
 
 
+def route_lead_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's lead time by month against the twelve months before."""
+    return routes.route_lead_time_trend(_ws(spark, data_dir).prepared)
+
+
 def route_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: usual factory, region, ship mode and mean margin."""
     return routes.route_baseline(_ws(spark, data_dir).prepared)
@@ -291,6 +296,14 @@ def lead_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ws(spark, data_dir).backtest
 
 
+def lead_time_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the champion predicts without the information in each feature."""
+    from leadlane.operators.drivers import lead_time_drivers as drivers
+
+    ws = _ws(spark, data_dir)
+    return drivers(ws.split.where("split = 'test'"), ws.champion_model, ws.defaults.seed)
+
+
 # Scenarios and recommendations ----------------------------------------------------
 
 
@@ -443,6 +456,26 @@ def reassignment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def factory_closure_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the products of each factory could be made if it closed."""
+    ws = _ws(spark, data_dir)
+    return planning.factory_closure_plan(
+        ws.recommendations(), routes.route_baseline(ws.prepared), ws.table("factories"), ws.table("factory_capacity")
+    )
+
+
+def customer_plan_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's predicted lead time today and under the joint plan."""
+    ws = _ws(spark, data_dir)
+    return planning.customer_plan_impact(ws.prepared, reassignment_plan(spark, data_dir), ws.champion_model)
+
+
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers order together, and whether they are made apart."""
+    ws = _ws(spark, data_dir)
+    return baskets.products_ordered_together(ws.current_lines, ws.table("assignments"))
+
+
 def recommendation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best move against the one that the previous run published."""
     ws = _ws(spark, data_dir)

@@ -256,6 +256,29 @@ FROM prepared GROUP BY product_name, region, ship_mode, factory"""
 )
 
 
+ROUTE_LEAD_TIME_TREND_SQL = (
+    "WITH "
+    + PARSED_CTE
+    + """,
+months AS (
+  SELECT product_name, region, ship_mode, factory, CAST(date_trunc('month', order_date) AS DATE) AS month,
+    count(*) AS lines, avg(lead_time_days) AS mean_days
+  FROM prepared GROUP BY ALL
+),
+compared AS (
+  SELECT m.*, count(p.order_date) AS earlier_lines, avg(p.lead_time_days) AS earlier_days
+  FROM months m LEFT JOIN prepared p
+    ON (m.product_name, m.region, m.ship_mode, m.factory)
+      IS NOT DISTINCT FROM (p.product_name, p.region, p.ship_mode, p.factory)
+    AND p.order_date < m.month AND p.order_date >= m.month - INTERVAL 12 MONTH
+  GROUP BY ALL
+)
+SELECT product_name, region, ship_mode, factory, month, lines, mean_days AS mean_lead_time_days,
+  earlier_lines, earlier_days AS earlier_mean_lead_time_days, mean_days / nullif(earlier_days, 0) AS slowdown
+FROM compared"""
+)
+
+
 def _mode(col: str, by: str = "product_name") -> str:
     return f"""
 {col}_mode AS (
@@ -338,6 +361,29 @@ LEFT JOIN factory_mode m ON g.product_name IS NOT DISTINCT FROM m.product_name
 GROUP BY g.product_name, g.factory, m.factory"""
 )
 
+PRODUCTS_ORDERED_TOGETHER_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + """,
+named AS (
+  SELECT DISTINCT c.order_id, c.product_name, coalesce(a.factory, 'Unknown') AS factory
+  FROM current c LEFT JOIN assignments a ON c.product_name = a.product_name
+  WHERE c.product_name IS NOT NULL
+),
+sold AS (SELECT product_name, count(*) AS orders FROM named GROUP BY product_name),
+pairs AS (
+  SELECT x.product_name AS product_a, y.product_name AS product_b, x.factory AS factory_a, y.factory AS factory_b,
+    count(*) AS orders_together
+  FROM named x JOIN named y ON x.order_id = y.order_id AND x.product_name < y.product_name
+  GROUP BY ALL
+)
+SELECT product_a, product_b, factory_a, factory_b,
+  CASE WHEN factory_a <> 'Unknown' AND factory_b <> 'Unknown' THEN factory_a <> factory_b END AS made_apart,
+  a.orders AS orders_a, b.orders AS orders_b, orders_together,
+  orders_together * (SELECT count(DISTINCT order_id) FROM current) / (a.orders * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_name = product_a JOIN sold b ON b.product_name = product_b"""
+)
+
 UNASSIGNED_PRODUCTS_SQL = (
     "WITH "
     + CURRENT_CTE

@@ -27,6 +27,8 @@ CASES = [
     ("factory_dimensions", jobs_sql.FACTORY_DIMENSIONS_SQL),
     ("unassigned_products", jobs_sql.UNASSIGNED_PRODUCTS_SQL),
     ("route_summary", jobs_sql.ROUTE_SUMMARY_SQL),
+    ("route_lead_time_trend", jobs_sql.ROUTE_LEAD_TIME_TREND_SQL),
+    ("products_ordered_together", jobs_sql.PRODUCTS_ORDERED_TOGETHER_SQL),
     ("route_baseline", jobs_sql.ROUTE_BASELINE_SQL),
     ("scenario_confidence", jobs_sql.SCENARIO_CONFIDENCE_SQL),
     ("location_distances", jobs_sql.LOCATION_DISTANCES_SQL),
