@@ -18,10 +18,13 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from leadlane.llm.common import add_columns, free_prefix, in_slices, scratch_table
 
-# Size of each filter: 8 MB, whatever the input. A filter that is too full
-# only lets more lines through to the exact count.
-FILTER_BITS = 1 << 26
-SEGMENTS = 64
+# Each filter has 16 bits a line, from 8 MB up to 128 MB, which bounds what is
+# broadcast. Beyond that it fills up, which only lets more lines through to the
+# exact count.
+BITS_PER_LINE = 16
+LEAST_BITS = 1 << 26
+MOST_BITS = 1 << 30
+SEGMENT_BITS = 1 << 20
 SALTS = 32
 SPACE = b" \t\n\x0b\x0c\r"
 # Line hashes that a task gathers before it passes them on.
@@ -45,27 +48,35 @@ def _positions(hashes: np.ndarray, filter_bits: int) -> np.ndarray:
     return np.stack([hashes & mask, (hashes >> np.uint64(32)) & mask]).astype(np.int64)
 
 
-def repeat_filter(docs: DataFrame, text: str, min_chars: int, filter_bits: int = FILTER_BITS) -> np.ndarray:
+def fitting_bits(docs: DataFrame, text: str, least: int = LEAST_BITS, most: int = MOST_BITS) -> int:
+    """Filter size, a power of two, for the lines of all documents."""
+    breaks = F.octet_length(text) - F.octet_length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.sum(breaks + 1)).first()[0] or 1
+    return min(most, max(least, 1 << (lines * BITS_PER_LINE - 1).bit_length()))
+
+
+def repeat_filter(docs: DataFrame, text: str, min_chars: int, filter_bits: int) -> np.ndarray:
     """Bloom filter, as packed bits, of the lines that at least two documents may share.
 
     Tasks pass on the filter bits of their lines. For each segment of the
     filter, one streaming pass keeps the bits seen once and those seen again.
     """
-    width = filter_bits // SEGMENTS
+    width = min(filter_bits, SEGMENT_BITS)
+    segments = filter_bits // width
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(hashes: list[int]) -> pa.RecordBatch:
             values, counts = np.unique(np.array(hashes, np.uint64), return_counts=True)
             once = np.unique(_positions(values, filter_bits))
             again = np.unique(_positions(values[counts > 1], filter_bits))
-            edges = np.arange(SEGMENTS + 1) * width
+            edges = np.arange(segments + 1) * width
             parts = [
                 [(bits[a:b] - start).astype("<u4").tobytes() for a, b, start in zip(cuts, cuts[1:], edges)]
                 for bits in (once, again)
                 for cuts in [np.searchsorted(bits, edges)]
             ]
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(SEGMENTS, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in parts)],
+                [pa.array(np.arange(segments, dtype=np.int32)), *(pa.array(p, pa.binary()) for p in parts)],
                 names=["segment", "once", "again"],
             )
 
@@ -80,42 +91,53 @@ def repeat_filter(docs: DataFrame, text: str, min_chars: int, filter_bits: int =
             yield rows(hashes)
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        def packed(segment: int, again: np.ndarray) -> pa.RecordBatch:
+            bits = pa.array([np.packbits(again, bitorder="little").tobytes()], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), bits], names=["segment", "bits"])
+
+        current = None  # rows come sorted, so a task holds one segment at a time
         for batch in in_slices(batches):
             for segment, first, more in zip(*(c.to_pylist() for c in batch.columns)):
-                if segment not in filters:
-                    filters[segment] = (np.zeros(width, bool), np.zeros(width, bool))
-                once, again = filters[segment]
+                if segment != current:
+                    if current is not None:
+                        yield packed(current, again)
+                    current, once, again = segment, np.zeros(width, bool), np.zeros(width, bool)
                 bits = np.frombuffer(first, "<u4")
                 again[bits[once[bits]]] = True
                 again[np.frombuffer(more, "<u4")] = True
                 once[bits] = True
-        for segment, (_, again) in filters.items():
-            packed = pa.array([np.packbits(again, bitorder="little").tobytes()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), packed], names=["segment", "bits"])
+        if current is not None:
+            yield packed(current, again)
 
     gathered = docs.select(text).mapInArrow(gather, "segment int, once binary, again binary")
-    folded = gathered.repartition("segment").mapInArrow(fold, "segment int, bits binary")
-    whole = np.zeros((SEGMENTS, width // 8), np.uint8)
+    folded = gathered.repartition("segment").sortWithinPartitions("segment").mapInArrow(fold, "segment int, bits binary")
+    whole = np.zeros((segments, width // 8), np.uint8)
     for segment, bits in folded.toLocalIterator():
         whole[segment] = np.frombuffer(bits, np.uint8)
     return whole.ravel()
 
 
 def drop_shared_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, text: str = "text", filter_bits: int = FILTER_BITS
+    docs: DataFrame,
+    min_docs: int = 10,
+    min_chars: int = 1,
+    keep_first: bool = False,
+    text: str = "text",
+    filter_bits: int | None = None,
 ) -> DataFrame:
     """Remove every line whose key is found in at least ``min_docs`` documents.
 
     Keys shorter than ``min_chars`` code points always stay, so empty lines do.
     With ``keep_first`` the document with the smallest doc_id keeps the line's
     first occurrence. The other lines keep their order and text. ``filter_bits``,
-    a power of two, only changes how many lines need the exact count.
+    a power of two that fits the number of lines by default, only changes how
+    many lines need the exact count.
 
     Replaces the text and adds n_lines (before) and n_dropped. A null text is
     one empty line and becomes an empty text. Each row counts as a document,
     repeated rows too. An empty table gives none.
     """
+    filter_bits = filter_bits or fitting_bits(docs, text)
     seen_again = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, text, min_chars, filter_bits))
     row, gone = (free_prefix(docs) + n for n in ("row", "drops"))
     named = docs.withColumn(row, F.xxhash64("doc_id", text))

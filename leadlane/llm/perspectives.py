@@ -48,23 +48,26 @@ def _spans(segments: Column) -> Column:
     return F.aggregate(segments, start, step, lambda done: done["spans"])
 
 
-def rotate_perspectives(turns: DataFrame) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, part_turns: int | None = PART_TURNS) -> DataFrame:
     """Render every dialogue of ``turns (conv_id, turn, role, text)`` for each participant.
 
     Returns conv_id, speaker, part, text, mask (character ranges of ``text``
     that the loss counts: the speaker's words with their end marker) and
     n_turns. Participants are all roles but the system's. A dialogue of more
-    than PART_TURNS turn numbers continues in the next part, so no row grows
+    than ``part_turns`` turn numbers continues in the next part, so no row grows
     without bound; the parts of a speaker, joined in order, are the dialogue.
+    With None, each speaker and dialogue has one row, part 0, which one task
+    must be able to hold.
 
     Exact copies of a turn count once. Turns with the same number are ordered
-    by role and text; turns without a number come first, as part -1. A null
+    by role and text; turns without a number come first, as part -1 if there are parts. A null
     role is a participant named "unknown", a null text is empty. A dialogue
     with only system turns has no participant and gives no row.
     """
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)) if part_turns else F.lit(0)
     clean = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).cast("int").alias("part"),
+        part.cast("int").alias("part"),
         F.struct(
             "turn", F.coalesce("role", F.lit(NO_NAME)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
         ).alias("line"),

@@ -30,4 +30,6 @@ def test_long_dialogues_continue_in_parts(spark):
     assert "".join(r.text for r in rows).count("assistant") == 100
     learned = [r.text[m.start : m.end].split("<")[0] for r in rows for m in r.mask]
     assert learned == [str(i) for i in range(0, 200, 2)]
+    (whole,) = pe.rotate_perspectives(turns, part_turns=None).where("speaker = 'a'").collect()
+    assert whole.text == "".join(r.text for r in rows) and len(whole.mask) == 100
     assert "Python" not in pe.rotate_perspectives(turns)._jdf.queryExecution().toString()
