@@ -148,3 +148,29 @@ def test_boosting_matches_trees_fitted_one_by_one(planted):
     expected = (rows.toPandas().eval("lead_time_days - left")).to_numpy()
     assert found == pytest.approx(expected, abs=0.5)
     assert np.corrcoef(found, expected)[0, 1] > 0.999
+
+
+def test_forest_is_as_good_as_one_grown_by_mllib(planted):
+    """Trees keep their depth and leaf size, and explain as much as MLlib's own forest."""
+    from pyspark.ml.regression import RandomForestRegressor
+
+    from leadlane.operators.forest import grow
+    from leadlane.operators.sparse_rows import sparse_rows
+
+    df, cols = planted
+    train = df.where("split = 'train'")
+    rows = sparse_rows(train, "features", "lead_time_days")
+    forest, _ = grow(rows, len(cols), trees=6, depth=5, min_leaf=4, seed=42, buffer_mb=1)
+    leaves = (forest.rows > 0) & (forest.feature < 0)
+    assert forest.rows[leaves].min() >= 4
+    assert np.where(leaves, forest.rows, 0).sum(axis=1) == pytest.approx(forest.rows[:, 0])
+    assert forest.rows[:, 0] == pytest.approx(1600, rel=0.1) and len(set(forest.rows[:, 0])) > 1
+
+    d = Defaults(forest_trees=12)
+    mine = models.fit_model("random_forest", train, d)
+    other = RandomForestRegressor(
+        labelCol="lead_time_days", numTrees=12, maxDepth=10, minInstancesPerNode=4, featureSubsetStrategy="all", seed=1
+    ).fit(train)
+    test = df.where("split = 'test'")
+    found, expected = (models.regression_metrics(m.transform(test), "forest").first().rmse for m in (mine, other))
+    assert found == pytest.approx(expected, rel=0.1)
