@@ -65,3 +65,26 @@ def test_best_splits_find_the_largest_gain():
         assert found.feature[node] == 0 and found.last[node] == int(np.argmin(errors))
         m = left[found.last[node]]
         assert np.allclose(found.sides[node], [y[node][m].mean(), m.sum(), y[node][~m].mean(), (~m).sum()])
+
+
+def test_some_rows_come_to_the_same_nodes_as_all():
+    rng = np.random.default_rng(3)
+    # Features 0 and 1 share a column; zero is the first bin of feature 0, the middle one of feature 1.
+    bins = packed_rows.Bins(np.array([0, 3, 6]), np.array([0.5, 1.5, np.inf, -0.5, 0.5, np.inf]), np.array([0, 4]))
+    columns = packed_rows.Columns(np.array([0, 0]), np.array([0, 6]))
+    codes = rng.integers(0, 7, (1, 50)).astype(np.uint16)
+    # The root splits feature 1 below zero, its children feature 0 after its second bin.
+    asked = packed_rows.tests(np.array([1, 0, 0]), np.array([3, 1, 1]), bins, columns)
+    right, again = codes[0] != 4, codes[0] == 3
+    expected = 3 + 2 * right + again
+    assert packed_rows.descend(codes, asked, 2).tolist() == expected.tolist()
+    some = np.flatnonzero(rng.random(50) < 0.5)
+    assert packed_rows.descend(codes, asked, 2, some).tolist() == expected[some].tolist()
+
+
+def test_other_side_has_the_rest_of_the_parent():
+    whole = np.array([[[3.0, 2.0, 5.0]], [[0.3, 0.7, 1.0]]])
+    side = np.array([[[3.0, 1.0, 4.0]], [[0.1 + 0.2, 0.5, 0.8]]])
+    n, label = packed_rows.other_side(whole, side)
+    assert n.tolist() == [[0.0, 1.0, 1.0]]
+    assert label[0, 0] == 0.0 and np.allclose(label[0, 1:], 0.2)
