@@ -367,3 +367,11 @@ def test_folder_of_exports_is_read_by_column_name(spark, tmp_path):
         assert known == {
             "product_name": " Red  bolt ", "sales": "1,234.50", "order_note": 'a "b" \\\r\nc\n', "ingested_at": 7, "customer_id": 12
         }
+
+
+def test_filters_do_not_parse_texts_again(spark):
+    lines = order_lines(spark, [{}, {"order_date": "31-02-2024"}, {"units": "abc"}])
+    complete = cleaning.complete_lines(lines, assignments(spark, {"red bolt": "plant_a"}))
+    assert [r.row_id for r in complete.collect()] == [1]
+    # One pattern for each of four measures, two for each of two dates.
+    assert complete._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 8
