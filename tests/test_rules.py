@@ -91,6 +91,13 @@ def test_date_and_number_rules(spark):
     assert got == [12.5, -3.0, 0.5, 1000.0] + [None] * 8
 
 
+def test_a_day_first_date_is_reordered_in_one_step(spark):
+    from leadlane.functions.parsing import parse_day_first_date
+
+    # Two checks of its shape, one reordering and the plain reading of an ISO date.
+    assert str(parse_day_first_date("landed_text")).count("landed_text") == 4
+
+
 def test_time_split_cuts_inside_a_day_by_row_id(spark):
     rows = [{"order_date": "01-01-2024", "ship_date": "02-01-2024"} for _ in range(10)]
     prepared = cleaning.prepare_orders(order_lines(spark, rows), assignments(spark, {}))
