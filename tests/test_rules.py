@@ -345,6 +345,14 @@ def test_places_within_groups(spark):
     assert with_place(df.limit(0), "feature", "category", "slot").count() == 0
 
 
+def test_only_values_near_a_quantile_are_grouped(spark):
+    from leadlane.operators.quantiles import near_wanted
+
+    df = spark.range(1000).selectExpr("CAST(id AS DOUBLE) AS a", "IF(id < 5, NULL, 1000D - id) AS b")
+    near = near_wanted(df, [(("a", 0.5), 499.5, 498.0, 501.0), (("b", 1.0), 994.0, 993.0, None)])
+    assert sorted(map(tuple, near.collect())) == [(0, 498.0), (0, 499.0), (0, 500.0), (0, 501.0), (1, 993.0), (1, 994.0), (1, 995.0)]
+
+
 def test_quantiles_of_many_equal_values(spark):
     from leadlane.operators.quantiles import quantiles_and_rows
 
